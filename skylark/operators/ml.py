@@ -59,22 +59,26 @@ def _tree(kind: str, seed: int):
 
 
 def fit_classifier(train: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
-    """Fit one of ``MODEL_NAMES``. The returned pipeline adds ``prediction`` and
-    ``predicted_activity`` (and ``label_index`` for the tree models)."""
+    """Fit one of ``MODEL_NAMES`` on rows with ``x_sd, y_sd, z_sd`` and ``activity`` / ``label``.
+
+    The returned pipeline needs only the feature columns: it adds ``prediction``
+    and ``predicted_activity``. Tree models learn the activity indexed by
+    descending frequency; logistic regression learns the raw codes 1 run, 2 walk,
+    3 stand. Either way the decoding to names is the pipeline's last stage.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     if kind == "logistic_regression":
-        to_label = SQLTransformer(statement="SELECT *, CAST(label AS DOUBLE) AS label_code FROM __THIS__")
         lr = LogisticRegression(labelCol="label_code", featuresCol="features", family="multinomial",
                                 regParam=0.0, elasticNetParam=0.0, maxIter=100, tol=1e-6,
                                 standardization=True, fitIntercept=True)
         cases = " ".join(f"WHEN {code} THEN '{name}'" for code, name in ACTIVITY_CODES.items())
         decoder = SQLTransformer(statement=f"SELECT *, CASE CAST(prediction AS INT) {cases} END "
                                            "AS predicted_activity FROM __THIS__")
-        fitted = Pipeline(stages=[to_label, assembler, lr]).fit(train)
+        fitted = Pipeline(stages=[assembler, lr]).fit(train.withColumn("label_code", F.col("label").cast("double")))
         return PipelineModel(stages=[*fitted.stages, decoder])
-    indexer = StringIndexer(inputCol="activity", outputCol="label_index", stringOrderType="frequencyDesc")
-    fitted = Pipeline(stages=[indexer, assembler, _tree(kind, seed)]).fit(train)
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=fitted.stages[0].labels)
+    indexer = StringIndexer(inputCol="activity", outputCol="label_index", stringOrderType="frequencyDesc").fit(train)
+    fitted = Pipeline(stages=[assembler, _tree(kind, seed)]).fit(indexer.transform(train))
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=indexer.labels)
     return PipelineModel(stages=[*fitted.stages, decoder])
 
 
@@ -85,7 +89,11 @@ def save_model(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def predictions(model: PipelineModel, rows: DataFrame, kind: str) -> DataFrame:
-    """``window_id, label, prediction, predicted_activity`` with ``label`` in the model's codes."""
+    """``window_id, label, prediction, predicted_activity, activity`` with ``label`` in the model's codes."""
     scored = model.transform(rows)
-    label = F.col("label_code") if kind == "logistic_regression" else F.col("label_index")
+    if kind == "logistic_regression":
+        label = F.col("label").cast("double")
+    else:
+        labels = model.stages[-1].getLabels()
+        label = (F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("activity")) - 1).cast("double")
     return scored.select("window_id", label.alias("label"), "prediction", "predicted_activity", "activity")

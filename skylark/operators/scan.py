@@ -25,6 +25,16 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on ``on`` where a NULL key matches a NULL key (NULL is a key value here)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = None
+    for c in on:
+        eq = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in on])
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: str,
                   value: Column | str, out: str, how: str = "sum") -> DataFrame:
     """Add ``out`` = inclusive running ``sum`` (or ``max``) of ``value`` within each key.
@@ -40,7 +50,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     summary = tmp.groupBy(*keys, bucket).agg(agg("_scan_v").alias("_scan_bucket"))
     carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
     summary = summary.select(*keys, bucket, agg("_scan_bucket").over(carry_w).alias("_scan_carry"))
-    joined = tmp.join(summary, on=[*keys, bucket], how="left")
+    joined = _join_null_safe(tmp, summary, [*keys, bucket])
     if how == "sum":
         result = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0))
     else:
@@ -62,7 +72,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     summary = df.groupBy(*keys, bucket).agg(F.max_by(packed, order_key).alias("_scan_last"))
     carry_w = Window.partitionBy(*keys).orderBy(bucket)
     summary = summary.select(*keys, bucket, F.lag("_scan_last").over(carry_w).alias("_scan_carry"))
-    joined = tmp.join(summary, on=[*keys, bucket], how="left")
+    joined = _join_null_safe(tmp, summary, [*keys, bucket])
     prev = F.when(F.col("_scan_first"), F.col("_scan_carry")).otherwise(F.col("_scan_prev"))
     joined = joined.withColumn("_scan_p", prev)
     for c in columns:

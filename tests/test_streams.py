@@ -46,3 +46,68 @@ def test_arrival_batch_tfidf_one_document_per_batch(spark, sf_small):
         .select("offset").distinct().count()
     assert n_docs == -(-n_lines // 1000)
     assert table.where("idf < 0").count() == 0
+
+
+def _split_table(src: str, dst: str, name: str, key: str, parts: int) -> list[str]:
+    import os
+
+    import pyarrow.parquet as pq
+    table = pq.read_table(src).sort_by(key)
+    step = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = os.path.join(dst, f"{name}_{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        paths.append(path)
+    return paths
+
+
+def test_streaming_window_features_equals_batch(spark, sf_small):
+    from skylark.plans import streams as s
+    assert_same_rows(s.streaming_window_features(spark, sf_small),
+                     duckdb_result(reference_sql("streaming_window_features"), sf_small))
+
+
+def test_window_stream_survives_restart(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+
+    from skylark.sources.tables import stream_table
+    from skylark.streaming import windows as ws
+    staging, live = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "live")
+    os.makedirs(staging)
+    os.makedirs(live)
+    paths = _split_table(f"{sf_small}/sensor_feed.parquet", staging, "sensor_feed", "offset", 3)
+    for p in paths[:2]:
+        shutil.copy2(p, live)
+    log, ck = scratch_dir + "/windows", scratch_dir + "/ck"
+    ws.start_windows(stream_table(spark, live, "sensor_feed", 1), log, ck).awaitTermination()
+    shutil.copy2(paths[2], live)
+    ws.start_windows(stream_table(spark, live, "sensor_feed", 1), log, ck).awaitTermination()
+    assert spark.read.parquet(log).select("batch_id").distinct().count() >= 3
+    assert_same_rows(ws.read_windows(spark, log), duckdb_result(reference_sql("streaming_window_features"), sf_small))
+
+
+def test_recognize_activity_and_derived_tables(spark, sf_small):
+    from skylark.plans import activity, streams as s
+    log = s.recognize_activity(spark, sf_small).toPandas()
+    windows = duckdb_result(reference_sql("streaming_window_features"), sf_small)
+    assert len(log) == len(windows)
+    assert set(log.activity) <= {"run", "walk", "stand"}
+    assert log.line.str.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}, (run|walk|stand)$").all()
+    spans = activity.activity_spans(spark, sf_small).toPandas()
+    assert spans.n_windows.sum() == len(log)
+    for _, grp in spans.sort_values("span_start").groupby(spans.device_id.fillna("<null>")):
+        assert (grp.span_start.iloc[1:].values >= grp.span_end.iloc[:-1].values).all()
+    summary = activity.device_activity_summary(spark, sf_small).toPandas()
+    assert summary.n_windows.sum() == len(log)
+    assert ((summary.minutes - summary.n_windows * 5 / 60).abs() < 1e-9).all()
+
+
+def test_activity_model_quality_on_feature_table(spark, sf_small):
+    from skylark.operators import activity, ml
+    feats = ml.usable_rows(spark.read.parquet(f"{sf_small}/motion_features.parquet"))
+    model = activity.fit_activity_model(feats)
+    scored = model.transform(feats).select((F.col("prediction") == F.col("label")).cast("int").alias("ok"))
+    assert scored.agg(F.avg("ok")).first()[0] >= 0.9
