@@ -111,3 +111,37 @@ def test_activity_model_quality_on_feature_table(spark, sf_small):
     model = activity.fit_activity_model(feats)
     scored = model.transform(feats).select((F.col("prediction") == F.col("label")).cast("int").alias("ok"))
     assert scored.agg(F.avg("ok")).first()[0] >= 0.9
+
+
+def test_live_leaderboard_equals_batch_and_restarts(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+
+    from skylark.plans import streams as s
+    from skylark.sources.tables import stream_table
+    from skylark.streaming import leaderboard as lb
+    assert_same_rows(s.live_leaderboard(spark, sf_small), duckdb_result(reference_sql("live_leaderboard"), sf_small))
+    staging, live = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "live")
+    os.makedirs(staging)
+    os.makedirs(live)
+    paths = _split_table(f"{sf_small}/score_feed.parquet", staging, "score_feed", "offset", 3)
+    shutil.copy2(paths[0], live)
+    for q in lb.start(stream_table(spark, live, "score_feed", 1), scratch_dir + "/log", scratch_dir + "/bad",
+                      scratch_dir + "/ck"):
+        q.awaitTermination()
+    for p in paths[1:]:
+        shutil.copy2(p, live)
+    for q in lb.start(stream_table(spark, live, "score_feed", 1), scratch_dir + "/log", scratch_dir + "/bad",
+                      scratch_dir + "/ck"):
+        q.awaitTermination()
+    assert_same_rows(lb.current_board(spark, scratch_dir + "/log"),
+                     duckdb_result(reference_sql("live_leaderboard"), sf_small))
+    n_bad = duckdb_result(reference_sql("parse_score_messages"), sf_small).eval("~ok").sum()
+    assert spark.read.parquet(scratch_dir + "/bad").count() == n_bad
+
+
+def test_preview_holds_ten_rows_per_batch(spark, sf_small):
+    from skylark.plans import streams as s
+    rows = s.preview_stream(spark, sf_small).toPandas()
+    per_batch = rows.groupby("batch_id").size()
+    assert len(per_batch) >= 2 and (per_batch == 10).all()
