@@ -145,3 +145,38 @@ def test_preview_holds_ten_rows_per_batch(spark, sf_small):
     rows = s.preview_stream(spark, sf_small).toPandas()
     per_batch = rows.groupby("batch_id").size()
     assert len(per_batch) >= 2 and (per_batch == 10).all()
+
+
+@pytest.mark.parametrize("name", ["streaming_session_features", "publish_score_updates"])
+def test_game_streams_equal_batch(spark, sf_small, name):
+    from skylark.plans import streams as s
+    assert_same_rows(getattr(s, name)(spark, sf_small), duckdb_result(reference_sql(name), sf_small))
+
+
+def test_session_stream_with_late_rows_and_restart(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+
+    from skylark.sources.tables import GAME_EVENTS, stream_table
+    from skylark.streaming import sessions
+    staging, live, control = (os.path.join(scratch_dir, d) for d in ("staging", "live", "control"))
+    for d in (staging, live):
+        os.makedirs(d)
+    spark.createDataFrame([], GAME_EVENTS).write.parquet(control)
+    paths = _split_table(f"{sf_small}/game_events.parquet", staging, "game_events", "ingest_ts", 4)
+
+    def run():
+        src = stream_table(spark, live, "game_events", 1).unionByName(sessions.control_stream(spark, control))
+        sessions.start_session_features(sessions.released_games(src), scratch_dir + "/features",
+                                        scratch_dir + "/ck").awaitTermination()
+    for p in paths[:2]:
+        shutil.copy2(p, live)
+    run()
+    for p in paths[2:]:
+        shutil.copy2(p, live)
+    run()
+    sessions.signal_end_of_input(spark, control)
+    run()
+    from skylark.plans.games import SESSION_FEATURE_SCHEMA
+    got = spark.read.schema(spark.createDataFrame([], SESSION_FEATURE_SCHEMA).schema).csv(scratch_dir + "/features").drop("batch_id")
+    assert_same_rows(got, duckdb_result(reference_sql("streaming_session_features"), sf_small))
