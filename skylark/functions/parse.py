@@ -1,12 +1,12 @@
 """Parsing of raw messages: accelerometer readings and ``NAME: SCORE`` lines.
 
-Every parser returns typed columns plus a ``reason`` that is NULL for a good
-message, so one projection serves both the good and the quarantine path.
+Every parser adds typed columns plus a ``reason`` that is NULL for a good
+message, so one pass serves both the good and the quarantine path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylark.functions.text import unwrap_bytes_literal
@@ -22,66 +22,78 @@ DEVICE_UTC_OFFSET_HOURS = 7
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def finite_number(text: Column) -> Column:
-    """Double value of a decimal field (spaces around it allowed), NULL unless finite."""
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+def _emit_once(staged: DataFrame, outputs: dict[str, Column], drop: list[str]) -> DataFrame:
+    """Attach ``outputs`` through a one-row generator and drop the staging columns.
 
+    Filters on parsed columns (``reason IS NULL``) cannot be pushed through a
+    generator, so the optimizer does not inline the whole parse into a scan-side
+    filter, where each reference would re-run the split and regex matches.
+    """
+    packed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in outputs.items()])))
+    keep = [c for c in staged.columns if c not in drop and c not in outputs]
+    return staged.select(*keep, packed)
 
-def local_device_time(text: Column, utc_offset_hours: int = DEVICE_UTC_OFFSET_HOURS) -> Column:
-    """Instant of a ``yyyy-MM-dd HH:mm:ss`` device-local stamp; NULL when invalid.
 
-    Assumes the session time zone is UTC (see ``skylark.session.use_utc``).
-    """
-    trimmed = F.trim(text)
-    parsed = F.try_to_timestamp(trimmed, F.lit(TIME_FORMAT))
-    instant = parsed - F.expr(f"INTERVAL {int(utc_offset_hours)} HOURS")
-    return F.when(trimmed.rlike(TIME_PATTERN), instant)
-
-
-def reading_fields(payload: Column) -> dict[str, Column]:
-    """Split a ``time,x,y,z[,...]`` payload into typed fields and a reject reason."""
-    parts = F.split(payload, ",", -1)
-    n_fields = F.size(parts)
-    ts = local_device_time(F.get(parts, 0))
-    x = finite_number(F.get(parts, 1))
-    y = finite_number(F.get(parts, 2))
-    z = finite_number(F.get(parts, 3))
-    reason = (F.when(payload.isNull(), F.lit("null value"))
-              .when(n_fields < 4, F.lit("too few fields"))
-              .when(ts.isNull(), F.lit("bad time"))
-              .when(x.isNull() | y.isNull() | z.isNull(), F.lit("bad number")))
-    return {"ts": ts, "x": x, "y": y, "z": z, "reason": reason}
-
-
-def parse_reading(value: Column | str, wrapped: bool = True) -> Column:
-    """Struct ``(ts, x, y, z, reason)`` of a raw sensor message.
-
-    With ``wrapped`` one enclosing ``b'...'`` is removed first; extra trailing
-    fields are ignored.
+def with_reading(df: DataFrame, value: str = "value", wrapped: bool = True, prefix: str = "") -> DataFrame:
+    """Add ``ts, x, y, z, reason`` (``reason`` NULL for a good reading) parsed from ``value``.
+
+    A reading is ``time,x,y,z[,...]``; with ``wrapped`` one enclosing ``b'...'``
+    is removed first and extra trailing fields are ignored. The work is staged in
+    separate projections (payload, fields, typed values, reason) so every step
+    is computed once per row instead of once per reference.
     """
-    col = F.col(value) if isinstance(value, str) else value
+    col = F.col(value)
     payload = unwrap_bytes_literal(col) if wrapped else col
-    fields = reading_fields(payload)
-    return F.struct(*[c.alias(n) for n, c in fields.items()])
+    p = prefix
+    staged = df.withColumn(f"{p}_parts", F.split(payload, ",", -1))
+    staged = staged.withColumns({
+        f"{p}_n": F.size(f"{p}_parts"),
+        f"{p}_f1": F.trim(F.get(F.col(f"{p}_parts"), 0)),
+        f"{p}_f2": F.trim(F.get(F.col(f"{p}_parts"), 1)),
+        f"{p}_f3": F.trim(F.get(F.col(f"{p}_parts"), 2)),
+        f"{p}_f4": F.trim(F.get(F.col(f"{p}_parts"), 3)),
+    })
+    staged = staged.withColumns({
+        f"{p}ts": F.when(F.col(f"{p}_f1").rlike(TIME_PATTERN),
+                         F.try_to_timestamp(F.col(f"{p}_f1"), F.lit(TIME_FORMAT))
+                         - F.expr(f"INTERVAL {DEVICE_UTC_OFFSET_HOURS} HOURS")),
+        f"{p}_x": F.when(F.col(f"{p}_f2").rlike(DECIMAL_PATTERN), F.col(f"{p}_f2").cast("double")),
+        f"{p}_y": F.when(F.col(f"{p}_f3").rlike(DECIMAL_PATTERN), F.col(f"{p}_f3").cast("double")),
+        f"{p}_z": F.when(F.col(f"{p}_f4").rlike(DECIMAL_PATTERN), F.col(f"{p}_f4").cast("double")),
+    })
+
+    def finite(c: str) -> Column:
+        v = F.col(c)
+        return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+
+    staged = staged.withColumns({f"{p}x": finite(f"{p}_x"), f"{p}y": finite(f"{p}_y"), f"{p}z": finite(f"{p}_z")})
+    reason = (F.when(col.isNull(), F.lit("null value"))
+              .when(F.col(f"{p}_n") < 4, F.lit("too few fields"))
+              .when(F.col(f"{p}ts").isNull(), F.lit("bad time"))
+              .when(F.col(f"{p}x").isNull() | F.col(f"{p}y").isNull() | F.col(f"{p}z").isNull(), F.lit("bad number")))
+    return _emit_once(staged, {f"{p}ts": F.col(f"{p}ts"), f"{p}x": F.col(f"{p}x"), f"{p}y": F.col(f"{p}y"),
+                               f"{p}z": F.col(f"{p}z"), f"{p}reason": reason},
+                      [f"{p}{c}" for c in ("_parts", "_n", "_f1", "_f2", "_f3", "_f4", "_x", "_y", "_z",
+                                           "ts", "x", "y", "z")])
 
 
-def parse_score(value: Column | str) -> Column:
-    """Struct ``(name, score, reason)`` of a ``NAME: SCORE`` message.
+def with_score(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``name, score, reason`` parsed from a ``NAME: SCORE`` message (``reason`` NULL when good).
 
-    Exactly one colon; the name is kept byte for byte and must be non-empty; the
-    score is trimmed of spaces and must be an integer that fits a bigint.
+    One enclosing ``b'...'`` is removed; exactly one colon; the name is kept byte
+    for byte and must be non-empty; the score is trimmed of spaces and must be an
+    integer that fits a bigint. Staged like :func:`with_reading`.
     """
-    col = F.col(value) if isinstance(value, str) else value
-    payload = unwrap_bytes_literal(col)
-    parts = F.split(payload, ":", -1)
-    name = F.get(parts, 0)
-    score_text = F.trim(F.get(parts, 1))
-    score = F.when(score_text.rlike(INTEGER_PATTERN), score_text.try_cast("bigint"))
+    col = F.col(value)
+    staged = df.withColumn("_parts", F.split(unwrap_bytes_literal(col), ":", -1))
+    staged = staged.withColumns({"_n": F.size("_parts"), "_name": F.get(F.col("_parts"), 0),
+                                 "_score_text": F.trim(F.get(F.col("_parts"), 1))})
+    staged = staged.withColumn("_score", F.when(F.col("_score_text").rlike(INTEGER_PATTERN),
+                                                F.col("_score_text").try_cast("bigint")))
     reason = (F.when(col.isNull(), F.lit("null value"))
-              .when(F.size(parts) != 2, F.lit("needs exactly one colon"))
-              .when(F.length(name) == 0, F.lit("empty name"))
-              .when(score.isNull(), F.lit("score is not an integer")))
-    ok = reason.isNull()
-    return F.struct(F.when(ok, name).alias("name"), F.when(ok, score).alias("score"), reason.alias("reason"))
+              .when(F.col("_n") != 2, F.lit("needs exactly one colon"))
+              .when(F.length("_name") == 0, F.lit("empty name"))
+              .when(F.col("_score").isNull(), F.lit("score is not an integer")))
+    return _emit_once(staged, {"name": F.when(reason.isNull(), F.col("_name")),
+                               "score": F.when(reason.isNull(), F.col("_score")), "reason": reason},
+                      ["_parts", "_n", "_name", "_score_text", "_score"])

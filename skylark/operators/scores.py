@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylark.functions.parse import parse_score
+from skylark.functions.parse import with_score
 from skylark.functions.stats import utc_day
 from skylark.operators.scan import top_k
 
@@ -21,10 +21,9 @@ def on_score_channel(topic: F.Column | str = "topic", root: str = SCORE_TOPIC) -
 
 def parse_score_messages(feed: DataFrame) -> DataFrame:
     """``offset, arrival_ts, topic, name, score, ok, reason`` for every score-channel message."""
-    parsed = feed.where(on_score_channel()).withColumn("_p", parse_score("value"))
-    return parsed.select("offset", "arrival_ts", "topic", F.col("_p.name").alias("name"),
-                         F.col("_p.score").alias("score"), F.col("_p.reason").isNull().alias("ok"),
-                         F.col("_p.reason").alias("reason"))
+    parsed = with_score(feed.where(on_score_channel()), "value")
+    return parsed.select("offset", "arrival_ts", "topic", "name", "score", F.col("reason").isNull().alias("ok"),
+                         "reason")
 
 
 def latest_scores(good: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylark.functions.parse import parse_reading, reading_fields
+from skylark.functions.parse import with_reading
 from skylark.functions.stats import sd_or_zero
 from skylark.operators.scan import running_total
 
@@ -25,8 +25,7 @@ RECORDING_ACTIVITIES = {"running": "run", "walking": "walk", "standing": "stand"
 
 def parsed_messages(feed: DataFrame) -> DataFrame:
     """Every message with ``ts, x, y, z`` and a ``reason`` that is NULL for a good one."""
-    return feed.withColumn("_p", parse_reading("value")).select(
-        *feed.columns, "_p.ts", "_p.x", "_p.y", "_p.z", "_p.reason")
+    return with_reading(feed, "value").select(*feed.columns, "ts", "x", "y", "z", "reason")
 
 
 def good_readings(feed: DataFrame) -> DataFrame:
@@ -88,13 +87,12 @@ def recording_readings(lines: DataFrame) -> DataFrame:
     activity = None
     for raw, short in RECORDING_ACTIVITIES.items():
         activity = F.when(name == raw, F.lit(short)) if activity is None else activity.when(name == raw, F.lit(short))
-    fields = reading_fields(F.col("line"))
-    parsed = lines.select(
-        "file_path", "line_no",
+    labelled = lines.select(
+        "file_path", "line_no", "line",
         F.regexp_extract(path, pattern, 1).alias("subject"), activity.alias("activity"),
         F.lower(F.get(folder_parts, 1)).alias("orientation"), F.lower(F.get(folder_parts, 2)).alias("position"),
-        F.timestamp_millis(F.regexp_extract(path, pattern, 4).cast("bigint")).alias("start"),
-        *[c.alias(n) for n, c in fields.items()])
+        F.timestamp_millis(F.regexp_extract(path, pattern, 4).cast("bigint")).alias("start"))
+    parsed = with_reading(labelled, "line", wrapped=False).drop("line")
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 

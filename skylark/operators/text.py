@@ -17,16 +17,25 @@ from pyspark.sql import functions as F
 from skylark.functions.stats import floor_seconds
 from skylark.functions.text import tokens
 from skylark.operators.scan import dense_numbering
+from skylark.session import cut_lineage
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per offset with a non-NULL value, stamped with its document second."""
-    return (feed.select("offset", "arrival_ts", "value")
-            .dropDuplicates(["offset"])
-            .where(F.col("value").isNotNull())
+    """One row per offset with a non-NULL value, stamped with its document second.
+
+    Rows sharing an offset are copies, so a key-only ``distinct`` (a hash
+    aggregate without buffers) removes them.
+    """
+    return (feed.where(F.col("value").isNotNull())
+            .select("offset", "arrival_ts", "value").distinct()
             .withColumn("doc_second", F.date_trunc("second", F.col("arrival_ts"))))
 
 
+def document_seconds(feed: DataFrame) -> DataFrame:
+    """The seconds holding at least one non-NULL message (copies share their second)."""
+    return feed.where(F.col("value").isNotNull()).select(F.date_trunc("second", "arrival_ts").alias("doc_second"))
+
+
 def document_ids(messages: DataFrame) -> DataFrame:
     """``doc_second -> doc_id``: the seconds with a message, numbered 1, 2, ... in time order."""
     return dense_numbering(messages, "doc_second", floor_seconds("doc_second", 3600), "doc_id")
@@ -103,10 +112,18 @@ def weight_terms(tf: DataFrame, stats: DataFrame, idf: str = "last_seen",
             .select("doc_id", "token", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
 
+def postings(feed: DataFrame) -> DataFrame:
+    """``doc_id, token, n, doc_tokens`` of a whole feed, materialised once.
+
+    Tokenising is the expensive step and its result feeds both the term
+    statistics and the weighted table, so it is checkpointed rather than
+    recomputed per branch.
+    """
+    return cut_lineage(token_counts(distinct_messages(feed), document_ids(document_seconds(feed))))
+
+
 def tfidf(feed: DataFrame, idf: str = "last_seen") -> DataFrame:
     """The TF-IDF table of a whole feed as it stands after its last document."""
-    messages = distinct_messages(feed)
-    docs = document_ids(messages)
-    tf = term_frequency(token_counts(messages, docs))
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")) if idf == "corpus" else None
+    tf = term_frequency(postings(feed))
+    n_docs = document_seconds(feed).agg(F.count_distinct("doc_second").alias("n")) if idf == "corpus" else None
     return weight_terms(tf, term_stats(tf), idf=idf, n_docs=n_docs)

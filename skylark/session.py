@@ -85,3 +85,13 @@ def local_path(uri: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy.
+
+    Used where one intermediate result feeds several branches of a plan, so it is
+    computed once (and survives the loss of an executor) instead of once per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
