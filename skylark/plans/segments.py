@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from skylark.operators import clustering as ops
 from skylark.operators import telemetry
-from skylark.session import job_dir
+from skylark.session import cut_lineage, job_dir
 from skylark.sources.tables import read_table
 
 
 def clusterable_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = telemetry.assign_games(read_table(spark, base_dir, "game_events"))
+    events = cut_lineage(telemetry.assign_games(read_table(spark, base_dir, "game_events")))
     return ops.clusterable(telemetry.session_features(events))
 
 

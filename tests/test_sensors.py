@@ -96,3 +96,10 @@ def test_training_set_keeps_run_and_stand_after_outlier_removal(spark, sf_small)
     walk = set(kept[kept.activity == "walk"].file_path + kept[kept.activity == "walk"].block.astype(str))
     got_walk = set(out[out.activity == "walk"].file_path + out[out.activity == "walk"].block.astype(str))
     assert got_walk <= walk
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_training_set_matches_reference_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    assert_same_rows(plans.prepare_training_set(spark, folder),
+                     duckdb_result(reference_sql("prepare_training_set"), folder))
