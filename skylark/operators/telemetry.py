@@ -90,35 +90,29 @@ def ticks(game_events: DataFrame, finished: DataFrame | None = None) -> DataFram
             .select("player", "game_no", "start_ts",
                     F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("tick"))
             .withColumn("tick_ts", F.timestamp_micros(F.unix_micros("start_ts") + F.col("tick") * MICROS)))
-    starts = fin.select("player", "game_no", "start_ts", "end_ts")
-    moves = (game_events.where(F.col("kind").isin("move", "shot"))
-             .join(starts, ["player", "game_no"])
-             .where(F.col("ts") <= F.col("end_ts")))
-    # Position: union samples with move/shot events and carry the latest position forward.
-    samples = grid.select("player", "game_no", F.col("tick_ts").alias("_t"), F.lit(1).alias("_is_tick"),
-                          F.lit(None).cast("long").alias("client_seq"), F.lit(None).cast("long").alias("event_id"),
-                          "tick", F.lit(None).cast("struct<x:double,y:double>").alias("_pos"))
-    points = moves.select("player", "game_no", F.col("ts").alias("_t"), F.lit(0).alias("_is_tick"),
-                          "client_seq", "event_id", F.lit(None).cast("bigint").alias("tick"),
-                          F.struct(F.col("x").alias("x"), F.col("y").alias("y")).alias("_pos"))
+    # One ordered pass per game over samples and move/shot events: the latest position so far and
+    # the running shot count; events at a sample's instant sort before it.
+    samples = grid.select("player", "game_no", "tick", "tick_ts", F.col("tick_ts").alias("_t"),
+                          F.lit(1).alias("_is_tick"), F.lit(None).cast("long").alias("client_seq"),
+                          F.lit(None).cast("long").alias("event_id"),
+                          F.lit(None).cast("struct<x:double,y:double>").alias("_pos"), F.lit(0).alias("_shot"))
+    points = game_events.where(F.col("kind").isin("move", "shot")).select(
+        "player", "game_no", F.lit(None).cast("bigint").alias("tick"), F.lit(None).cast("timestamp").alias("tick_ts"),
+        F.col("ts").alias("_t"), F.lit(0).alias("_is_tick"), "client_seq", "event_id",
+        F.struct(F.col("x").alias("x"), F.col("y").alias("y")).alias("_pos"),
+        (F.col("kind") == "shot").cast("int").alias("_shot"))
     w = (Window.partitionBy("player", "game_no")
          .orderBy("_t", "_is_tick", "client_seq", "event_id")
          .rowsBetween(Window.unboundedPreceding, 0))
-    held = (samples.unionByName(points)
-            .withColumn("_held", F.last("_pos", ignorenulls=True).over(w))
-            .where(F.col("_is_tick") == 1)
-            .select("player", "game_no", "tick",
-                    F.coalesce(F.col("_held.x"), F.lit(0.0)).alias("x"),
-                    F.coalesce(F.col("_held.y"), F.lit(0.0)).alias("y")))
-    # Shots: each shot belongs to the first tick at or after it.
-    shot_tick = F.greatest(F.ceil((F.unix_micros("ts") - F.unix_micros("start_ts")) / F.lit(MICROS)), F.lit(1))
-    shots = (game_events.where(F.col("kind") == "shot").join(starts, ["player", "game_no"])
-             .groupBy("player", "game_no", shot_tick.cast("bigint").alias("tick"))
-             .agg(F.count(F.lit(1)).alias("shots")))
-    return (grid.join(held, ["player", "game_no", "tick"])
-            .join(shots, ["player", "game_no", "tick"], "left")
-            .select("player", "game_no", "tick", "tick_ts", "x", "y",
-                    F.coalesce("shots", F.lit(0)).cast("bigint").alias("shots")))
+    carried = (samples.unionByName(points)
+               .withColumn("_held", F.last("_pos", ignorenulls=True).over(w))
+               .withColumn("_cum", F.sum("_shot").over(w))
+               .where(F.col("_is_tick") == 1))
+    previous = F.lag("_cum").over(Window.partitionBy("player", "game_no").orderBy("tick"))
+    return carried.select(
+        "player", "game_no", "tick", "tick_ts",
+        F.coalesce(F.col("_held.x"), F.lit(0.0)).alias("x"), F.coalesce(F.col("_held.y"), F.lit(0.0)).alias("y"),
+        (F.col("_cum") - F.coalesce(previous, F.lit(0))).cast("bigint").alias("shots"))
 
 
 def round_half_up(col: F.Column, scale: int = 2) -> F.Column:

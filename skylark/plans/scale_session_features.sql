@@ -29,23 +29,25 @@ grid AS (
                  unnest(generate_series(1, floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000)::BIGINT)) AS tick
           FROM fin WHERE epoch_us(end_ts) - epoch_us(start_ts) >= 1000000)
 ),
-pos AS (
-    SELECT t.player, t.game_no, t.tick, m.x, m.y,
-           row_number() OVER (PARTITION BY t.player, t.game_no, t.tick ORDER BY m.client_seq DESC, m.event_id DESC) AS r
-    FROM grid t JOIN g m ON m.player = t.player AND m.game_no = t.game_no AND m.kind IN ('move', 'shot')
-                        AND m.ts <= t.tick_ts
+u AS (
+    SELECT player, game_no, tick_ts AS t, 1 AS is_tick, NULL::BIGINT AS client_seq, NULL::BIGINT AS event_id,
+           tick, tick_ts, NULL::STRUCT(x DOUBLE, y DOUBLE) AS pos, 0 AS shot
+    FROM grid
+    UNION ALL
+    SELECT player, game_no, ts, 0, client_seq, event_id, NULL, NULL, {'x': x, 'y': y},
+           CASE WHEN kind = 'shot' THEN 1 ELSE 0 END
+    FROM g WHERE kind IN ('move', 'shot')
 ),
-sh AS (
-    SELECT t.player, t.game_no, t.tick, count(*) AS shots
-    FROM grid t JOIN g s ON s.player = t.player AND s.game_no = t.game_no AND s.kind = 'shot'
-         AND s.ts <= t.tick_ts AND (s.ts > t.tick_ts - INTERVAL 1 SECOND OR (t.tick = 1 AND s.ts >= t.start_ts))
-    GROUP BY ALL
+c AS (
+    SELECT *, last_value(pos IGNORE NULLS) OVER w AS held, sum(shot) OVER w AS cum
+    FROM u
+    WINDOW w AS (PARTITION BY player, game_no ORDER BY t, is_tick, client_seq, event_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 ticks AS (
-    SELECT t.player, t.game_no, t.tick, t.tick_ts, coalesce(p.x, 0.0) AS x, coalesce(p.y, 0.0) AS y,
-           coalesce(sh.shots, 0) AS shots
-    FROM grid t LEFT JOIN pos p ON p.player = t.player AND p.game_no = t.game_no AND p.tick = t.tick AND p.r = 1
-    LEFT JOIN sh ON sh.player = t.player AND sh.game_no = t.game_no AND sh.tick = t.tick
+    SELECT player, game_no, tick, tick_ts, coalesce(held.x, 0.0) AS x, coalesce(held.y, 0.0) AS y,
+           (cum - coalesce(lag(cum) OVER (PARTITION BY player, game_no ORDER BY tick), 0))::BIGINT AS shots
+    FROM c WHERE is_tick = 1
 ),
 m AS (SELECT player, game_no, avg(x) AS ax, avg(y) AS ay, avg(shots) AS ash FROM ticks GROUP BY ALL)
 SELECT f.player, f.game_no,
