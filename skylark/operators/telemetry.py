@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylark.functions.stats import utc_day
-from skylark.operators.scan import running_total, with_previous
+from skylark.operators.scan import running_total
 
 # Event kinds that take part in a game (compared exactly; anything else is ignored).
 KNOWN_KINDS = ["start", "move", "shot", "kill", "coin", "death"]
@@ -34,13 +34,37 @@ def assign_games(events: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """Add ``game_no`` (1, 2, ... per player) to counted events.
 
     A game begins at a start event, at the player's first event, or at the first
-    event after a death; a death ends its game.
+    event after a death; a death ends its game. A player's events are cut into
+    ``client_seq`` ranges scanned in parallel: within a range every event except
+    the first knows from its predecessor whether it begins a game; one summary
+    row per range (first kind, last kind, starts after the first event) is then
+    scanned per player to settle each range's first event and the number of games
+    begun before the range, and joined back. Only range summaries are scanned per
+    player, so a player with a large share of all events is still spread out.
     """
     ev = counted_events(events).withColumn("_bucket", F.floor(F.col("client_seq") / F.lit(seq_bucket)))
-    ev = with_previous(ev, ["player"], ORDER, "_bucket", ["kind"])
-    begins = (F.col("kind") == "start") | ~F.col("prev_exists") | (F.col("prev_kind") == "death")
-    ev = running_total(ev, ["player"], ORDER, "_bucket", begins.cast("long"), "game_no")
-    return ev.drop("prev_kind", "prev_exists", "_bucket").withColumn("game_no", F.col("game_no").cast("bigint"))
+    order = [F.col(c) for c in ORDER]
+    local = Window.partitionBy("player", "_bucket").orderBy(*order)
+    prev_kind = F.lag("kind").over(local)
+    ev = ev.withColumn("_first", F.row_number().over(local) == 1) \
+           .withColumn("_begins_here", (F.col("kind") == "start") | (prev_kind == "death"))
+    seq = F.struct(*order)
+    summary = ev.groupBy("player", "_bucket").agg(
+        F.min_by("kind", seq).alias("_first_kind"), F.max_by("kind", seq).alias("_last_kind"),
+        F.count_if(~F.col("_first") & F.col("_begins_here")).alias("_inner"))
+    per_player = Window.partitionBy("player").orderBy("_bucket")
+    before = per_player.rowsBetween(Window.unboundedPreceding, -1)
+    carry_kind = F.lag("_last_kind").over(per_player)
+    first_begins = (F.col("_first_kind") == "start") | carry_kind.isNull() | (carry_kind == "death")
+    summary = summary.withColumn("_first_begins", first_begins) \
+        .withColumn("_total", F.col("_inner") + F.col("_first_begins").cast("long"))
+    summary = summary.select("player", "_bucket", "_first_begins",
+                             F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
+    joined = ev.join(summary, ["player", "_bucket"])
+    begins = F.when(F.col("_first"), F.col("_first_begins")).otherwise(F.col("_begins_here")).cast("long")
+    running = F.sum(begins).over(local.rowsBetween(Window.unboundedPreceding, 0))
+    return joined.withColumn("game_no", (F.col("_carry") + running).cast("bigint")) \
+        .drop("_bucket", "_first", "_begins_here", "_first_begins", "_carry")
 
 
 def games(game_events: DataFrame) -> DataFrame:
