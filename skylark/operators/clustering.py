@@ -46,7 +46,7 @@ def fit_segmentation(rows: DataFrame, k: int = 4, components: int = 2, seed: int
     stages = [scaling_stage(rows, cols),
               VectorAssembler(inputCols=[f"scaled_{c}" for c in cols], outputCol="scaled"),
               PCA(k=components, inputCol="scaled", outputCol="pcs"),
-              KMeans(k=k, seed=seed, featuresCol="pcs", predictionCol="cluster", maxIter=100, tol=1e-9)]
+              KMeans(k=k, seed=seed, featuresCol="pcs", predictionCol="cluster", maxIter=50, tol=1e-6)]
     return Pipeline(stages=stages).fit(rows)
 
 
