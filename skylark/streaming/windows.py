@@ -53,11 +53,17 @@ def start_windows(feed: DataFrame, log_path: str, checkpoint: str, model: Pipeli
                   predictions_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Run the window aggregate; append window versions (and predictions) per micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(versions, log_path, ["batch_id"])
-        if model is not None and predictions_path:
-            predicted = predict_windows(model, batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            overwrite_partitions(predicted, predictions_path, ["batch_id"])
+        # Written twice (versions, predictions): keep the micro-batch for its own duration only.
+        changed = batch.persist() if model is not None else batch
+        try:
+            versions = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            overwrite_partitions(versions, log_path, ["batch_id"])
+            if model is not None and predictions_path:
+                predicted = predict_windows(model, changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                overwrite_partitions(predicted, predictions_path, ["batch_id"])
+        finally:
+            if model is not None:
+                changed.unpersist()
 
     writer = window_stream(feed).writeStream.outputMode("update").foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
