@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators import scores as ops
-from skylark.sources.sinks import latest_per_key, overwrite_partitions
+from skylark.sources.sinks import latest_per_key, overwrite_partitions, read_compacted
 
 
 def start(feed: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
@@ -37,5 +37,7 @@ def start(feed: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
     return q_bad.start(), q_latest.start()
 
 
-def current_board(spark: SparkSession, log_path: str, n: int = 3) -> DataFrame:
-    return ops.leaderboard(latest_per_key(spark.read.parquet(log_path), ["name"]), n)
+def current_board(spark: SparkSession, log_path: str, n: int = 3, snapshot_root: str | None = None) -> DataFrame:
+    latest = (read_compacted(spark, log_path, ["name"], snapshot_root) if snapshot_root
+              else latest_per_key(spark.read.parquet(log_path), ["name"]))
+    return ops.leaderboard(latest, n)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators import sensors as ops
-from skylark.sources.sinks import latest_per_key, overwrite_partitions
+from skylark.sources.sinks import latest_per_key, overwrite_partitions, read_compacted
 
 KEYS = ["device_id", "window_start"]
 
@@ -70,7 +70,10 @@ def start_windows(feed: DataFrame, log_path: str, checkpoint: str, model: Pipeli
     return _trigger(writer, available_now).start()
 
 
-def read_windows(spark: SparkSession, log_path: str) -> DataFrame:
+def read_windows(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """Newest version of every window (from a compacted snapshot plus later batches when given)."""
+    if snapshot_root:
+        return read_compacted(spark, log_path, KEYS, snapshot_root).drop("batch_id")
     return latest_per_key(spark.read.parquet(log_path), KEYS)
 
 
@@ -82,5 +85,7 @@ def predict_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
                          F.concat(local, F.lit(", "), F.col("predicted_activity")).alias("line"))
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, snapshot_root: str | None = None) -> DataFrame:
+    if snapshot_root:
+        return read_compacted(spark, path, KEYS, snapshot_root).drop("batch_id")
     return latest_per_key(spark.read.parquet(path), KEYS)

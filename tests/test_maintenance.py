@@ -42,3 +42,18 @@ def test_score_table_keyed_append(spark):
     assert got == [(1, "ana", 12), (2, "bob", 3)]
     score_table.reset_score_table(spark, table)
     assert score_table.scan_scores(spark, table).count() == 0
+
+
+def test_compacted_versions_equal_the_full_log(spark, scratch_dir):
+
+    from skylark.sources.sinks import compact_versions, latest_per_key, overwrite_partitions, read_compacted
+    log_path, snaps = scratch_dir + "/log", scratch_dir + "/snapshots"
+    rows = [(k % 7, b * 10 + k, b) for b in range(4) for k in range(0, 20, b + 1)]
+    for b in range(4):
+        part = spark.createDataFrame([r for r in rows if r[2] == b], "key long, value long, batch_id long")
+        overwrite_partitions(part, log_path, ["batch_id"])
+        if b == 1:
+            assert compact_versions(spark.read.parquet(log_path), ["key"], snaps) == 1
+    expected = latest_per_key(spark.read.parquet(log_path), ["key"]).orderBy("key").collect()
+    got = read_compacted(spark, log_path, ["key"], snaps).orderBy("key").collect()
+    assert [(r.key, r.value) for r in got] == [(r.key, r.value) for r in expected]
