@@ -77,3 +77,13 @@ def daily_distinct_names(good: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct names per UTC day of arrival (HyperLogLog++, bounded memory)."""
     return good.groupBy(utc_day("arrival_ts").alias("day")).agg(
         F.approx_count_distinct("name", rsd).alias("est_names"))
+
+
+def player_rollup(history: DataFrame) -> DataFrame:
+    """Per name over distinct recorded games: count, best, mean, first and last time, and the
+    score of the latest game (ties in time broken by the higher score)."""
+    latest = F.max_by("score", F.struct("time_stamp", "score"))
+    return distinct_history(history).groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_games"), F.max("score").alias("best"), F.avg("score").alias("mean_score"),
+        F.min("time_stamp").alias("first_time_stamp"), F.max("time_stamp").alias("last_time_stamp"),
+        latest.alias("latest_score"))

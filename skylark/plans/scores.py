@@ -46,3 +46,8 @@ def daily_top_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_max_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest record holding the all-time maximum."""
     return ops.latest_max_score(read_table(spark, base_dir, "score_history"))
+
+
+def score_history_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player: recorded games, best, mean and latest final score, first and last record time."""
+    return ops.player_rollup(read_table(spark, base_dir, "score_history"))

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duckdb_result
 GAME_JOBS = ["sessionize_games", "session_counters", "tick_samples", "session_features", "running_score",
              "score_updates", "running_best", "proximity_hits"]
 SCORE_JOBS = ["parse_score_messages", "latest_scores", "top_scores", "top_scores_by_name", "daily_top_scores",
-              "latest_max_score"]
+              "latest_max_score", "score_history_rollup"]
 
 
 @pytest.mark.parametrize("name", GAME_JOBS)
@@ -31,7 +31,7 @@ def test_game_jobs_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(games, name)(spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
 
 
-@pytest.mark.parametrize("name", ["parse_score_messages", "top_scores_by_name"])
+@pytest.mark.parametrize("name", ["parse_score_messages", "top_scores_by_name", "score_history_rollup"])
 def test_score_jobs_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(score_plans, name)(spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
 
