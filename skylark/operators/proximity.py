@@ -4,8 +4,8 @@ Two objects hit when the distance between their ``(x + width, y + height)``
 corners is strictly below ``(w_a + w_b + h_a + h_b) / divisor``. Instead of
 pairing every bullet with every object of a frame, objects are placed on a grid
 whose cells are at least as wide as the largest possible limit; a bullet is
-joined only with objects in its own and the eight neighbouring cells, then the
-exact distance test runs. The equi-join keys spread a crowded frame over cells.
+joined only with objects in its own and the eight neighbouring cells (the
+bullet side is the one copied), then the exact distance test runs. The equi-join keys spread a crowded frame over cells.
 """
 
 from __future__ import annotations
@@ -26,16 +26,18 @@ def proximity_hits(positions: DataFrame, divisor: float = 5.0, bullet_kind: str
                       / F.lit(divisor), F.lit(1e-9))
     gx = F.floor(F.col("cx") / cell)
     gy = F.floor(F.col("cy") / cell)
-    bullets = objs.where(F.col("kind") == bullet_kind).select(
-        "session_id", "frame", F.col("object_id").alias("bullet_id"), F.col("width").alias("bw"),
-        F.col("height").alias("bh"), F.col("cx").alias("bx"), F.col("cy").alias("by"),
-        gx.alias("gx"), gy.alias("gy"))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    others = (objs.where(F.col("kind") != bullet_kind)
-              .select("*", gx.alias("_gx"), gy.alias("_gy"), F.explode(offsets).alias("_d"))
-              .select("session_id", "frame", "object_id", "kind", "width", "height", "cx", "cy",
-                      (F.col("_gx") + F.col("_d.dx")).alias("gx"), (F.col("_gy") + F.col("_d.dy")).alias("gy")))
+    # Bullets (usually the smaller side) are copied into their cell and the 8 around it; every
+    # other object stays in its own cell.
+    bullets = (objs.where(F.col("kind") == bullet_kind)
+               .select("session_id", "frame", F.col("object_id").alias("bullet_id"), F.col("width").alias("bw"),
+                       F.col("height").alias("bh"), F.col("cx").alias("bx"), F.col("cy").alias("by"),
+                       gx.alias("_gx"), gy.alias("_gy"), F.explode(offsets).alias("_d"))
+               .select("session_id", "frame", "bullet_id", "bw", "bh", "bx", "by",
+                       (F.col("_gx") + F.col("_d.dx")).alias("gx"), (F.col("_gy") + F.col("_d.dy")).alias("gy")))
+    others = objs.where(F.col("kind") != bullet_kind).select(
+        "session_id", "frame", "object_id", "kind", "width", "height", "cx", "cy", gx.alias("gx"), gy.alias("gy"))
     pairs = bullets.join(others, ["session_id", "frame", "gx", "gy"])
     dx = F.col("bx") - F.col("cx")
     dy = F.col("by") - F.col("cy")
