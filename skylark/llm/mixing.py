@@ -91,7 +91,8 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, max_rep
     # What is left in the bucket is one document; it counts if that comes nearer the target.
     threshold = F.col("_bucket") + F.when(F.col("_left") * 2 >= F.col("_words"), 1).otherwise(0)
     thresholds = edge.select(F.col("_of").alias("_edge_of"), threshold.alias("_threshold"))
-    plan = plan.join(thresholds, F.col("_of").eqNullSafe(F.col("_edge_of")))
+    # Saved first: a join of two plain inputs can be split where one source holds most rows.
+    plan = cut_lineage(plan.join(thresholds, F.col("_of").eqNullSafe(F.col("_edge_of"))))
     under = (_prefix(LEVELS) < F.col("_threshold")).cast("int")
     return rows.join(plan, same_source) \
         .withColumn("repeats", F.least(F.col("_whole") + under, F.lit(max_repeats)).cast("int")) \
