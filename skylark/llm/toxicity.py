@@ -26,14 +26,20 @@ from skylark.session import cut_lineage
 # The labelled texts that the model learns from, at most.
 MAX_LABELLED = 30_000
 MAX_TERMS = 5_000
-# Different texts a term must be seen in; near copies count as one.
+# Unrelated toxic texts a term must be seen in.
 MIN_TEXTS = 4
+# Each text is of one of so many kinds, and near copies mostly of the same kind.
+KINDS = 63
 # Least log odds of a toxic text given the term, at the lower end of their 95% interval.
 MIN_EVIDENCE = 1.5
+# Least share of the best term's evidence; weaker ones are mostly chance finds among very many words.
+MIN_EVIDENCE_SHARE = 0.4
 # Lengths of word beginnings that may be stems; a stem is written with a star.
 STEM_LENGTHS = range(4, 9)
-# Shorter terms have too many harmless neighbours to allow a typo.
+# Short terms, and terms with little of the best one's evidence, have too many harmless neighbours to
+# allow a typo.
 MIN_TYPO_LENGTH = 5
+MIN_TYPO_EVIDENCE = 0.5
 # Words on either side in which quotation marks around a term are looked for.
 CONTEXT_WORDS = 8
 OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
@@ -55,11 +61,11 @@ class TypoTrie:
     and steps between them are made when first needed and then looked up.
     """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], typo_ok: list[bool]):
+        self.typo_ok = typo_ok
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.stems: dict[int, int] = {}
-        self.typo_ok = [len(t) >= MIN_TYPO_LENGTH for t in terms]
         for number, term in enumerate(terms):
             node = 0
             for letter in term.removesuffix("*"):
@@ -120,11 +126,11 @@ class TypoTrie:
 
 
 class ToxicityModel:
-    """Word list, term weights and the logistic model over four sums per text."""
+    """Word list, term weights and the logistic model over five features of a text."""
 
     def __init__(self, terms: list[str], weights: list[float]):
         self.terms, self.weights = terms, weights
-        self.coefficients = np.zeros(5)
+        self.coefficients = np.zeros(6)
         self.trie: TypoTrie | None = None
         self.known: dict[str, Hit | None] = {}
 
@@ -132,9 +138,12 @@ class ToxicityModel:
         return {**self.__dict__, "trie": None, "known": {}}
 
     def features(self, text: str) -> list[float]:
-        """Log weight of the words hit: meant and exact, meant and misspelled, quoted and exact, quoted and misspelled."""
+        """Log weight of the words hit: meant and exact, meant and misspelled, quoted and exact, quoted and misspelled; last,
+        the log number of exact words meant.
+        """
         if self.trie is None:
-            self.trie = TypoTrie(self.terms)
+            least = MIN_TYPO_EVIDENCE * max(self.weights, default=0)
+            self.trie = TypoTrie(self.terms, [len(t) >= MIN_TYPO_LENGTH and w >= least for t, w in zip(self.terms, self.weights)])
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         words = text.split()
@@ -148,29 +157,46 @@ class ToxicityModel:
         for word in telling:
             hit = self.known[word]
             sums[2 * (word not in meant) + hit.edits] += self.weights[hit.term]
-        return [math.log1p(s) for s in sums]
+        exact = sum(self.known[w].edits == 0 for w in meant)
+        return [math.log1p(s) for s in (*sums, exact)]
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """Probability of a toxic label for rows of features."""
         return 1 / (1 + np.exp(-np.clip(self.coefficients[0] + features @ self.coefficients[1:], -30, 30)))
 
     def fit(self, features: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the logistic model by Newton's method with a small ridge; no labels leave all scores at 0.
+        """Fit the logistic model; no labels leave all scores at 0.
 
-        A hit never speaks for a harmless text, so no weight falls below 0.
+        A hit never speaks for a harmless text, so features with a negative weight are left out.
         """
-        self.coefficients = np.array([-30.0, 0, 0, 0, 0])
+        self.coefficients = np.array([-30.0, 0, 0, 0, 0, 0])
         if not len(labels):
             return
-        rate = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-        self.coefficients[0] = math.log(rate / (1 - rate))
         x = np.column_stack([np.ones(len(labels)), features])
-        ridge = np.diag([1e-6, 0.1, 0.1, 0.1, 0.1])
-        for _ in range(25):
-            p = self.score(features)
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ self.coefficients)
-            self.coefficients = self.coefficients + np.clip(step, -2, 2)
-            self.coefficients[1:] = np.maximum(self.coefficients[1:], 0)
+        used = list(range(x.shape[1]))
+        fitted = logistic_fit(x, labels)
+        while fitted[1:].min(initial=0) < 0:
+            del used[1 + int(np.argmin(fitted[1:]))]
+            fitted = logistic_fit(x[:, used], labels)
+        self.coefficients = np.zeros(x.shape[1])
+        self.coefficients[used] = fitted
+
+
+def logistic_fit(x: np.ndarray, labels: np.ndarray, ridge: float = 0.5) -> np.ndarray:
+    """Coefficients of a logistic regression; ``ridge`` shrinks all but the first, the intercept."""
+    penalty = np.full(x.shape[1], ridge)
+    penalty[0] = 1e-4
+    loss = lambda w: np.logaddexp(0, x @ w).sum() - labels @ (x @ w) + (penalty * w * w).sum() / 2
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (labels - p) - penalty * w)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        w = w + step
+        if np.abs(step).max() <= 1e-6:
+            break
+    return w
 
 
 def is_quoted(words: list[str], at: int) -> bool:
@@ -183,13 +209,13 @@ def is_quoted(words: list[str], at: int) -> bool:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and label: texts that hold it, and 64 flags of which kinds of text those are."""
+    """Per word and label: texts that hold it, and flags of which kinds of text those are."""
     seen: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             grams = shingles(text)
             # Near copies share their smallest shingle, so they mostly set the same flag.
-            flag = 1 << int(grams[0] % np.uint64(63)) if len(grams) else 0
+            flag = 1 << int(grams[0] % np.uint64(KINDS)) if len(grams) else 0
             words = {w.strip(EDGES).lower() for w in text.split()}
             for word in words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if n <= len(w)}:
                 counts = seen[word]
@@ -203,13 +229,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(found: dict[str, tuple[int, float]]) -> dict[str, float]:
-    """Evidence of each term, without stems that hardly occur in more texts than one of their words."""
+    """Evidence of each term, without weak ones and stems that hardly occur in more texts than one of their words."""
+    least = MIN_EVIDENCE_SHARE * max((evidence for _, evidence in found.values()), default=0)
     most: dict[str, int] = {}
     for word, (texts, _) in found.items():
         if not word.endswith("*"):
             for n in STEM_LENGTHS:
                 most[word[:n] + "*"] = max(texts, most.get(word[:n] + "*", 0))
-    return {w: evidence for w, (texts, evidence) in found.items() if texts >= 1.5 * most.get(w, 0)}
+    return {w: evidence for w, (texts, evidence) in found.items() if evidence >= least and texts >= 1.5 * most.get(w, 0)}
 
 
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
@@ -224,9 +251,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     evidence = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1)) - 1.96 * F.sqrt(1 / toxic + 1 / clean)
+    # The kinds that so many unrelated texts would show; the words of one copied text show far fewer.
+    unrelated = KINDS * (1 - F.exp(-F.col("toxic") / KINDS))
     terms = sample.mapInArrow(_word_counts, "word string, clean bigint, toxic bigint, kinds bigint") \
         .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_or("kinds").alias("kinds")) \
-        .where(F.bit_count("kinds") >= MIN_TEXTS).select("word", "toxic", evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE) \
+        .where(F.bit_count("kinds") >= F.greatest(F.lit(MIN_TEXTS), unrelated / 2)).select("word", "toxic", evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE) \
         .orderBy(F.col("evidence").desc(), "word").limit(MAX_TERMS).collect()
     terms = telling_terms({t["word"]: (t["toxic"], t["evidence"]) for t in terms})
     model = ToxicityModel(list(terms), list(terms.values()))
@@ -240,7 +269,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     rows = sample.mapInArrow(run, "features array<double>, toxic int, n bigint").collect()
     repeats = [r["n"] for r in rows]
-    model.fit(np.repeat(np.array([r["features"] for r in rows], dtype=float).reshape(-1, 4), repeats, axis=0),
+    model.fit(np.repeat(np.array([r["features"] for r in rows], dtype=float).reshape(-1, 5), repeats, axis=0),
               np.repeat(np.array([r["toxic"] for r in rows], dtype=float), repeats))
     return model
 
@@ -252,6 +281,6 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([model.features(t or "") for t in texts]).reshape(-1, 4)))
+        return pd.Series(model.score(np.array([model.features(t or "") for t in texts]).reshape(-1, 5)))
 
     return docs.drop("score").withColumn("score", probability("text"))
