@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,13 +22,24 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 NEVER = np.iinfo(np.int64).max
 # Words remembered by a worker before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+# How the vocabulary's text is cut into words, and the characters for which LATIN_WORD does the same:
+# Latin letters, ASCII and general punctuation. Texts with others are cut by the library.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+OTHER_THAN_LATIN = re.compile("[^\t-\r -~\xa0-\u024f\u2010-\u2027\u2030-\u205e]")
+
+
+def latin_word() -> re.Pattern:
+    """WORDS for Latin text, with the letters and digits spelled out."""
+    known = [chr(n) for n in range(0x250)]
+    letters, digits = ("".join(re.escape(c) for c in known if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return re.compile(rf"[{letters}]+|[{digits}]|'(?:s|t|re|ve|m|ll|d)|[^\s{letters}{digits}]+")
 
 
 def byte_symbols() -> list[str]:
@@ -51,10 +63,10 @@ class WordEncoder:
         self.names = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self.longest = max(map(len, self.vocab))
         self.byte_table = dict(enumerate(byte_symbols()))
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        # The file's pattern keeps runs without white space, as Unicode defines it.
-        pattern = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.word = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        if parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != WORDS:
+            raise ValueError("the vocabulary cuts words in another way")
+        self.library, self.latin_word = Tokenizer.from_str(spec), latin_word()
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         size = max(self.names) + 1
@@ -77,6 +89,8 @@ class WordEncoder:
             whole[token] = ok and whole[a] and whole[b]
         self.whole = whole
         self.known: dict[str, tuple[int, ...]] = {}
+        # The same for whole stretches between white space.
+        self.known_pieces: dict[str, tuple[int, ...]] = {}
 
     def apart(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether merging keeps token ``a`` followed by token ``b`` as two tokens.
@@ -145,6 +159,8 @@ class WordEncoder:
     def learn(self, words: Iterable[str]) -> None:
         """Encode words not seen before and remember them."""
         words = list(words)
+        if not words:
+            return
         proposed = [self.propose(w) for w in words]
         lengths = np.fromiter(map(len, proposed), np.int64, len(words))
         flat = np.fromiter(chain.from_iterable(proposed), np.int64, int(lengths.sum()))
@@ -156,23 +172,33 @@ class WordEncoder:
         for word, tokens, bad in zip(words, proposed, failed.tolist()):
             self.known[word] = self.merge(word) if bad else tuple(tokens)
 
-    def words(self, text: str) -> list[str]:
-        """The words of ``text`` after the file's normalisation (composed, lower case)."""
+    def _pieces(self, text: str) -> list[str]:
+        """What ``text`` is looked up by: stretches between white space, or words where the library cuts them."""
         # Lower-casing goes letter by letter, so a capital sigma never becomes a final one.
-        return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        normal = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not OTHER_THAN_LATIN.search(normal):
+            return normal.split()
+        normal = self.library.normalizer.normalize_str(text)
+        words = [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+        self.cut.update((w, [w]) for w in words)
+        return words
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        pieces = [[(p, None) if p in self.special else (None, self.words(p)) for p in self.split_special.split(t)]
-                  if self.split_special and "<" in t else [(None, self.words(t))] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        seen = {w for parts in pieces for _, words in parts if words for w in words}
-        self.learn(seen.difference(self.known))
+        """Token ids of each text. New words of all texts are encoded together."""
+        if len(self.known_pieces) > REMEMBERED_WORDS:
+            self.known, self.known_pieces = {}, {}
+        self.cut: dict[str, list[str]] = {}
+        # No piece of a text starts with a line break, so special tokens are told apart by one.
+        parts = [[["\n" + p] if p in self.special else self._pieces(p) for p in self.split_special.split(t)]
+                 if self.split_special and "<|" in t else [self._pieces(t)] for t in texts]
+        new = {piece for part in parts for pieces in part for piece in pieces}.difference(self.known_pieces)
+        cut = {p: self.cut.get(p) or self.latin_word.findall(p) for p in new if p[0] != "\n"}
+        self.learn({w for words in cut.values() for w in words}.difference(self.known))
         known = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(
-            (self.special[mark],) if mark else chain.from_iterable(map(known, words)) for mark, words in parts), np.int32)
-            for parts in pieces]
+        self.known_pieces.update((p, tuple(chain.from_iterable(map(known, words)))) for p, words in cut.items())
+        self.known_pieces.update(("\n" + mark, (token,)) for mark, token in self.special.items())
+        look_up = self.known_pieces.__getitem__
+        return [np.fromiter(chain.from_iterable(map(look_up, chain.from_iterable(part))), np.int32) for part in parts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of ``ids`` with one space between them; the file names no other decoder."""
