@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CLUSTER_FEATURES = ["avg_x", "avg_y", "coins", "kills", "avg_shots", "misses"]
+PERSONAS = ["casual killer", "hardcore killer", "casual achiever", "hardcore achiever"]
 KEYS = ["player", "game_no"]
 
 

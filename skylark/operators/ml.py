@@ -58,12 +58,12 @@ def _tree(kind: str, seed: int):
     raise ValueError(kind)
 
 
-def fit_classifier(train: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
+def fit_classifier(train: DataFrame, kind: str, seed: int = 42, labelled: DataFrame | None = None) -> PipelineModel:
     """Fit one of ``MODEL_NAMES`` on rows with ``x_sd, y_sd, z_sd`` and ``activity`` / ``label``.
 
     The returned pipeline needs only the feature columns: it adds ``prediction``
     and ``predicted_activity``. Tree models learn the activity indexed by
-    descending frequency; logistic regression learns the raw codes 1 run, 2 walk,
+    descending frequency in ``labelled`` (``train`` if not given); logistic regression learns the raw codes 1 run, 2 walk,
     3 stand. Either way the decoding to names is the pipeline's last stage.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -76,7 +76,8 @@ def fit_classifier(train: DataFrame, kind: str, seed: int = 42) -> PipelineModel
                                            "AS predicted_activity FROM __THIS__")
         fitted = Pipeline(stages=[assembler, lr]).fit(train.withColumn("label_code", F.col("label").cast("double")))
         return PipelineModel(stages=[*fitted.stages, decoder])
-    indexer = StringIndexer(inputCol="activity", outputCol="label_index", stringOrderType="frequencyDesc").fit(train)
+    indexer = StringIndexer(inputCol="activity", outputCol="label_index", stringOrderType="frequencyDesc") \
+        .fit(train if labelled is None else labelled)
     fitted = Pipeline(stages=[assembler, _tree(kind, seed)]).fit(indexer.transform(train))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=indexer.labels)
     return PipelineModel(stages=[*fitted.stages, decoder])

@@ -76,7 +76,7 @@ def histogram(df: DataFrame, key: str, features: Sequence[str], bins: int = 10)
     ranges = long.groupBy(key, "feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1
-    binned = long.join(ranges, [key, "feature"]).select(
+    binned = long.join(F.broadcast(ranges), [key, "feature"]).select(
         key, "feature", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"))
     counts = binned.groupBy(key, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.select(key, "feature", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -88,9 +88,11 @@ def histogram(df: DataFrame, key: str, features: Sequence[str], bins: int = 10)
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, few_groups: bool = True) -> DataFrame:
     """Exact linear-interpolation quantiles (position ``p (n - 1)``) per group.
 
+    With ``few_groups``, such as classes and features, the table of groups is sent to every task.
+
     Groups of at most ``accuracy`` values are ranked directly. Larger groups are
     first bracketed with ``percentile_approx`` (rank error at most n / accuracy);
     only the distinct values inside each bracket, with their multiplicities, are
@@ -116,7 +118,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
         bracket_cols.append(F.struct(F.lit(i).alias("q"), lo.alias("lo"), hi.alias("hi")))
     brackets = stats.select(*keys, "_n", F.explode(F.array(*bracket_cols)).alias("_br")) \
                     .select(*keys, "_n", "_br.q", "_br.lo", "_br.hi")
-    joined = long.join(brackets, keys)
+    joined = long.join(F.broadcast(brackets) if few_groups else brackets, keys)
     below = joined.groupBy(*keys, "q").agg(F.count_if(F.col("value") < F.col("lo")).alias("_below"))
     inside = joined.where(F.col("lo").isNull() | ((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
     distinct = inside.groupBy(*keys, "q", "_n", "value").agg(F.count(F.lit(1)).alias("_m"))
@@ -147,11 +149,11 @@ def box_stats(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
         .select(key, "feature", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select("*", (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    joined = long.join(fences, [key, "feature"])
+    joined = long.join(F.broadcast(fences), [key, "feature"])
     whiskers = joined.groupBy(key, "feature").agg(
         F.min(F.when(F.col("value") >= F.col("_lf"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("_uf"), F.col("value"))).alias("upper_whisker"))
-    with_w = joined.join(whiskers, [key, "feature"])
+    with_w = joined.join(F.broadcast(whiskers), [key, "feature"])
     outliers = with_w.groupBy(key, "feature").agg(
         F.count_if((F.col("value") < F.col("lower_whisker")) | (F.col("value") > F.col("upper_whisker")))
         .alias("n_outliers"))

@@ -9,10 +9,11 @@ of the feed is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylark.functions.parse import with_reading
+from skylark.operators.profiling import exact_quantiles
 from skylark.functions.stats import sd_or_zero
 from skylark.operators.scan import running_total
 
@@ -61,14 +62,45 @@ def feed_quality(feed: DataFrame, late_after_seconds: int = 60) -> DataFrame:
 def window_features(readings: DataFrame, size: str = "5 seconds", keys: tuple[str, ...] = ("device_id",)) -> DataFrame:
     """Per key and epoch-aligned tumbling window of ``ts``: count, first / last reading,
     per-axis mean and sample SD (0 for one reading). Works on tables and streams."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
-    aggs += [F.avg(a).alias(f"{a}_mean") for a in AXES]
-    aggs += [sd_or_zero(a).alias(f"{a}_sd") for a in AXES]
-    grouped = readings.groupBy(*keys, F.window("ts", size).alias("_w")).agg(*aggs)
+    grouped = readings.groupBy(*keys, F.window("ts", size).alias("_w")).agg(*window_statistics())
     return grouped.select(*keys, F.col("_w.start").alias("window_start"), "n", "first_ts", "last_ts",
                           *[f"{a}_mean" for a in AXES], *[f"{a}_sd" for a in AXES])
 
 
+def window_statistics() -> list[Column]:
+    """The aggregates of one window: count, first / last reading, per-axis mean and sample SD."""
+    return [F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+            *[F.avg(a).alias(f"{a}_mean") for a in AXES], *[sd_or_zero(a).alias(f"{a}_sd") for a in AXES]]
+
+
+def merge_windows(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Put windows together whose readings were aggregated in several parts."""
+    n, single = F.sum("n"), F.count(F.lit(1)) == 1
+    mean = {a: F.sum(F.col("n") * F.col(f"{a}_mean")) / n for a in AXES}
+    spread = {a: F.sum((F.col("n") - 1) * F.col(f"{a}_sd") ** 2 + F.col("n") * F.col(f"{a}_mean") ** 2) - n * mean[a] ** 2 for a in AXES}
+    return parts.groupBy(*keys).agg(
+        n.alias("n"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        *[F.when(single, F.max(f"{a}_mean")).otherwise(mean[a]).alias(f"{a}_mean") for a in AXES],
+        *[F.when(single, F.max(f"{a}_sd")).otherwise(F.sqrt(F.greatest(spread[a], F.lit(0.0)) / (n - 1))).alias(f"{a}_sd") for a in AXES])
+
+
+def clock_skew(readings: DataFrame) -> DataFrame:
+    """Per device (NULL is one device): how far arrival lies behind reading time, in seconds.
+
+    Counts, extremes and exact quantiles; a negative skew is a clock that runs ahead.
+    """
+    # A text key that keeps a NULL device apart from every name.
+    key = F.coalesce(F.concat(F.lit("="), "device_id"), F.lit(""))
+    skew = (F.unix_micros("arrival_ts") - F.unix_micros("ts")) / 1_000_000
+    rows = readings.select(key.alias("_key"), skew.alias("value"))
+    spread = exact_quantiles(rows, ["_key"], [0.5, 0.95, 0.99, 0.999], few_groups=False).drop("n")
+    totals = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") < 0).alias("n_ahead"),
+                                      F.min("value").alias("min_s"), F.max("value").alias("max_s"))
+    device = F.when(F.col("_key") != "", F.substring("_key", 2, 1 << 20))
+    return totals.join(spread, "_key").select(device.alias("device_id"), "n", "n_ahead", "min_s", F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"),
+                                              F.col("q2").alias("p99_s"), F.col("q3").alias("p999_s"), "max_s")
+
+
 def on_time(readings: DataFrame, size_seconds: int = 5, max_delay_seconds: int = 3600) -> DataFrame:
     """Readings that arrived at most ``max_delay_seconds`` after the end of their window."""
     window_end = F.timestamp_seconds((F.floor(F.unix_seconds("ts") / size_seconds) + 1) * size_seconds)

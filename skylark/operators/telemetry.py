@@ -102,9 +102,10 @@ def ticks(game_events: DataFrame, finished: DataFrame | None = None) -> DataFram
     """Once-per-second samples of each finished game.
 
     Tick ``k`` is at ``start + k s`` for every such instant up to the death. It
-    holds the position of the latest move or shot at or before it ((0, 0)
-    before any) and the shots since the previous tick (the first tick also
-    counts a shot at the start instant).
+    holds the position of the game's latest move or shot, by ``client_seq``, among
+    those up to that instant: (0, 0) before any, NULL if that event has none. It
+    counts the shots since the previous tick; the first tick starts at the start
+    instant and leaves out shots with an earlier stamp.
     """
     fin = finished if finished is not None else finished_counters(game_events)
     span = F.unix_micros("end_ts") - F.unix_micros("start_ts")
@@ -112,31 +113,31 @@ def ticks(game_events: DataFrame, finished: DataFrame | None = None) -> DataFram
     grid = (fin.select("player", "game_no", "start_ts", n_ticks.alias("_n"))
             .where(F.col("_n") >= 1)
             .select("player", "game_no", "start_ts",
-                    F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("tick"))
+                    F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n"))).alias("tick"))
             .withColumn("tick_ts", F.timestamp_micros(F.unix_micros("start_ts") + F.col("tick") * MICROS)))
     # One ordered pass per game over samples and move/shot events: the latest position so far and
-    # the running shot count; events at a sample's instant sort before it.
+    # the running shot count. Events at a sample's instant sort before it, but after sample 0, which
+    # only holds the shots before the start.
     samples = grid.select("player", "game_no", "tick", "tick_ts", F.col("tick_ts").alias("_t"),
-                          F.lit(1).alias("_is_tick"), F.lit(None).cast("long").alias("client_seq"),
-                          F.lit(None).cast("long").alias("event_id"),
-                          F.lit(None).cast("struct<x:double,y:double>").alias("_pos"), F.lit(0).alias("_shot"))
+                          F.when(F.col("tick") == 0, -1).otherwise(1).alias("_is_tick"),
+                          F.lit(None).cast("struct<client_seq:bigint,event_id:bigint,x:double,y:double>").alias("_pos"),
+                          F.lit(0).alias("_shot"))
     points = game_events.where(F.col("kind").isin("move", "shot")).select(
         "player", "game_no", F.lit(None).cast("bigint").alias("tick"), F.lit(None).cast("timestamp").alias("tick_ts"),
-        F.col("ts").alias("_t"), F.lit(0).alias("_is_tick"), "client_seq", "event_id",
-        F.struct(F.col("x").alias("x"), F.col("y").alias("y")).alias("_pos"),
+        F.col("ts").alias("_t"), F.lit(0).alias("_is_tick"),
+        F.struct("client_seq", "event_id", "x", "y").alias("_pos"),
         (F.col("kind") == "shot").cast("int").alias("_shot"))
     w = (Window.partitionBy("player", "game_no")
-         .orderBy("_t", "_is_tick", "client_seq", "event_id")
+         .orderBy("_t", "_is_tick")
          .rowsBetween(Window.unboundedPreceding, 0))
     carried = (samples.unionByName(points)
-               .withColumn("_held", F.last("_pos", ignorenulls=True).over(w))
+               .withColumn("_held", F.max("_pos").over(w))
                .withColumn("_cum", F.sum("_shot").over(w))
-               .where(F.col("_is_tick") == 1))
+               .where(F.col("_is_tick") != 0))
     previous = F.lag("_cum").over(Window.partitionBy("player", "game_no").orderBy("tick"))
-    return carried.select(
-        "player", "game_no", "tick", "tick_ts",
-        F.coalesce(F.col("_held.x"), F.lit(0.0)).alias("x"), F.coalesce(F.col("_held.y"), F.lit(0.0)).alias("y"),
-        (F.col("_cum") - F.coalesce(previous, F.lit(0))).cast("bigint").alias("shots"))
+    held = {c: F.when(F.col("_held").isNull(), F.lit(0.0)).otherwise(F.col(f"_held.{c}")) for c in ("x", "y")}
+    return carried.withColumn("shots", (F.col("_cum") - previous).cast("bigint")).where(F.col("tick") > 0) \
+        .select("player", "game_no", "tick", "tick_ts", held["x"].alias("x"), held["y"].alias("y"), "shots")
 
 
 def round_half_up(col: F.Column, scale: int = 2) -> F.Column:
@@ -148,9 +149,9 @@ def session_features(game_events: DataFrame) -> DataFrame:
     """The seven behaviour features per finished game (NULL averages without ticks)."""
     fin = finished_counters(game_events)
     tk = ticks(game_events, fin)
-    means = tk.groupBy("player", "game_no").agg(
-        round_half_up(F.avg("x")).alias("avg_x"), round_half_up(F.avg("y")).alias("avg_y"),
-        round_half_up(F.avg("shots")).alias("avg_shots"))
+    # Decimal sums don't depend on the order of rows, so a mean on the edge rounds the same way every time.
+    mean = lambda c: round_half_up(F.avg(F.col(c).cast("decimal(28,10)"))).cast("double").alias(f"avg_{c}")
+    means = tk.groupBy("player", "game_no").agg(mean("x"), mean("y"), mean("shots"))
     return (fin.join(means, ["player", "game_no"], "left")
             .select("player", "game_no", "avg_x", "avg_y", "coins", "kills", "shots", "avg_shots",
                     (F.col("shots") - F.col("kills")).alias("misses")))

@@ -16,7 +16,7 @@ from skylark.functions.stats import utc_day
 from skylark.operators import telemetry
 from skylark.session import job_dir
 from skylark.sources import score_table
-from skylark.sources.landing import merge_increment, read_landed
+from skylark.sources.landing import read_landed
 from skylark.sources.sinks import overwrite_partitions
 from skylark.sources.tables import GAME_EVENTS, SCHEMAS, read_table, stream_table
 from skylark.streaming.landing import land_stream
@@ -32,15 +32,13 @@ def _with_doc_second(df: DataFrame) -> DataFrame:
 def land_text_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text messages landed once per offset, with their whole-second document stamp.
 
-    The feed is read as a stream and each micro-batch merged by offset; the
-    whole input is then merged once more, which must (and does) add nothing.
+    The feed is read as a stream and each micro-batch merged by offset.
     """
     out = job_dir(spark, "land_text_feed")
     landed = out + "/landed"
     query = land_stream(spark, stream_table(spark, base_dir, "text_feed"), landed, "offset", LANDED_TEXT,
                         out + "/checkpoint", prepare=_with_doc_second)
     query.awaitTermination()
-    merge_increment(spark, _with_doc_second(read_table(spark, base_dir, "text_feed")), landed, "offset", LANDED_TEXT)
     return read_landed(spark, landed, LANDED_TEXT)
 
 
@@ -51,7 +49,6 @@ def land_game_events(spark: SparkSession, base_dir: str) -> DataFrame:
     query = land_stream(spark, stream_table(spark, base_dir, "game_events"), landed, "event_id", GAME_EVENTS,
                         out + "/checkpoint")
     query.awaitTermination()
-    merge_increment(spark, read_table(spark, base_dir, "game_events"), landed, "event_id", GAME_EVENTS)
     return read_landed(spark, landed, GAME_EVENTS)
 
 
@@ -66,11 +63,10 @@ def archive_by_hour(feed: DataFrame, path: str) -> None:
 
 
 def archive_raw_sensor_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw sensor messages archived by arrival hour (run twice: the rerun replaces, never adds)."""
+    """Raw sensor messages archived by arrival hour."""
     path = job_dir(spark, "archive_raw_sensor_messages") + "/archive"
     feed = read_table(spark, base_dir, "sensor_feed")
     archive_by_hour(feed, path)
-    archive_by_hour(feed, path)
     archived = spark.read.parquet(path)
     hour = F.timestamp_seconds(F.unix_seconds(F.col("arrival_date").cast("timestamp")) + F.col("arrival_hour") * 3600)
     return archived.groupBy(hour.alias("arrival_hour")).agg(F.count(F.lit(1)).alias("n_messages"))
@@ -91,8 +87,7 @@ def _score_db(spark: SparkSession, name: str) -> str:
 def record_final_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive final scores of finished games appended to the score table by new key only.
 
-    The table starts as a copy of the stored score history; the append is run
-    twice to show that a rerun adds nothing.
+    The table starts as a copy of the stored score history.
     """
     table = _score_db(spark, "record_final_scores") + ".score_history"
     score_table.create_score_table(spark, table)
@@ -100,15 +95,13 @@ def record_final_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     events = telemetry.assign_games(read_table(spark, base_dir, "game_events"))
     finals = telemetry.final_scores(telemetry.finished_counters(events)).checkpoint(eager=True)
     score_table.append_new_scores(spark, table, finals)
-    score_table.append_new_scores(spark, table, finals)
     return score_table.scan_scores(spark, table)
 
 
 def reset_score_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The score table dropped and recreated empty (twice, which gives the same result)."""
+    """The score table dropped and recreated empty."""
     table = _score_db(spark, "reset_score_table") + ".score_history"
     score_table.create_score_table(spark, table)
     read_table(spark, base_dir, "score_history").write.insertInto(table)
     score_table.reset_score_table(spark, table)
-    score_table.reset_score_table(spark, table)
     return score_table.scan_scores(spark, table)

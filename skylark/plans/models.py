@@ -27,13 +27,18 @@ def undersample_walk(spark: SparkSession, base_dir: str, fraction: float = 0.4,
     return ml.undersample(_features(spark, base_dir), "activity", {"walk": fraction}, seed=seed)
 
 
+def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rows with an activity; their counts fix the label codes, whatever the split."""
+    return _features(spark, base_dir).where(F.col("activity").isNotNull())
+
+
 def _split(spark: SparkSession, base_dir: str, seed: int) -> DataFrame:
     return ml.with_split(ml.usable_rows(_features(spark, base_dir)), seed=seed)
 
 
 def _train_one(spark: SparkSession, base_dir: str, kind: str, seed: int = 42) -> DataFrame:
     split = _split(spark, base_dir, seed)
-    model = ml.fit_classifier(split.where("split = 'train'"), kind, seed=seed)
+    model = ml.fit_classifier(split.where("split = 'train'"), kind, seed=seed, labelled=_labelled(spark, base_dir))
     saved = ml.save_model(model, job_dir(spark, f"train_{kind}") + "/model")
     return ml.predictions(saved, split.where("split = 'test'"), kind).drop("activity")
 
@@ -61,7 +66,7 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, seed: int = 42) -> Da
         train, test = split.where("split = 'train'"), split.where("split = 'test'")
         scored = []
         for kind in ml.MODEL_NAMES:
-            saved = ml.save_model(ml.fit_classifier(train, kind, seed=seed), f"{out}/models/{kind}")
+            saved = ml.save_model(ml.fit_classifier(train, kind, seed=seed, labelled=_labelled(spark, base_dir)), f"{out}/models/{kind}")
             pred = ml.predictions(saved, test, kind)
             scored.append(pred.select(F.lit(kind).alias("model"), F.col("activity").alias("actual"),
                                       F.col("predicted_activity").alias("predicted")))

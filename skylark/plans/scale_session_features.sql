@@ -26,28 +26,28 @@ fin AS (SELECT * FROM games WHERE finished),
 grid AS (
     SELECT player, game_no, start_ts, tick, start_ts + to_microseconds(tick * 1000000) AS tick_ts
     FROM (SELECT player, game_no, start_ts,
-                 unnest(generate_series(1, floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000)::BIGINT)) AS tick
+                 unnest(generate_series(0, floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000)::BIGINT)) AS tick
           FROM fin WHERE epoch_us(end_ts) - epoch_us(start_ts) >= 1000000)
 ),
 u AS (
-    SELECT player, game_no, tick_ts AS t, 1 AS is_tick, NULL::BIGINT AS client_seq, NULL::BIGINT AS event_id,
-           tick, tick_ts, NULL::STRUCT(x DOUBLE, y DOUBLE) AS pos, 0 AS shot
+    SELECT player, game_no, tick_ts AS t, CASE WHEN tick = 0 THEN -1 ELSE 1 END AS is_tick, NULL::BIGINT AS client_seq, NULL::BIGINT AS event_id,
+           tick, tick_ts, NULL::STRUCT(seq BIGINT, id BIGINT, x DOUBLE, y DOUBLE) AS pos, 0 AS shot
     FROM grid
     UNION ALL
-    SELECT player, game_no, ts, 0, client_seq, event_id, NULL, NULL, {'x': x, 'y': y},
+    SELECT player, game_no, ts, 0, client_seq, event_id, NULL, NULL, {'seq': client_seq, 'id': event_id, 'x': x, 'y': y},
            CASE WHEN kind = 'shot' THEN 1 ELSE 0 END
     FROM g WHERE kind IN ('move', 'shot')
 ),
 c AS (
-    SELECT *, last_value(pos IGNORE NULLS) OVER w AS held, sum(shot) OVER w AS cum
+    SELECT *, max(pos) OVER w AS held, sum(shot) OVER w AS cum
     FROM u
     WINDOW w AS (PARTITION BY player, game_no ORDER BY t, is_tick, client_seq, event_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 ticks AS (
-    SELECT player, game_no, tick, tick_ts, coalesce(held.x, 0.0) AS x, coalesce(held.y, 0.0) AS y,
-           (cum - coalesce(lag(cum) OVER (PARTITION BY player, game_no ORDER BY tick), 0))::BIGINT AS shots
-    FROM c WHERE is_tick = 1
+    SELECT player, game_no, tick, tick_ts, CASE WHEN held IS NULL THEN 0.0 ELSE held.x END AS x, CASE WHEN held IS NULL THEN 0.0 ELSE held.y END AS y,
+           (cum - lag(cum) OVER (PARTITION BY player, game_no ORDER BY tick))::BIGINT AS shots
+    FROM c WHERE is_tick <> 0 QUALIFY tick > 0
 ),
 m AS (SELECT player, game_no, avg(x) AS ax, avg(y) AS ay, avg(shots) AS ash FROM ticks GROUP BY ALL)
 SELECT f.player, f.game_no,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skylark.operators import clustering as ops
 from skylark.operators import telemetry
+from skylark.operators.retention import persona_shares
 from skylark.session import cut_lineage, job_dir
 from skylark.sources.tables import read_table
 
@@ -56,3 +57,9 @@ def assign_personas(spark: SparkSession, base_dir: str) -> DataFrame:
 def player_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per player, finished games in each persona."""
     return _personas(spark, base_dir).groupBy("player", "persona").agg(F.count(F.lit(1)).alias("n_games"))
+
+
+def persona_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each persona among a player's games per week."""
+    events = cut_lineage(telemetry.assign_games(read_table(spark, base_dir, "game_events")))
+    return persona_shares(_personas(spark, base_dir), telemetry.games(events).where("finished"))

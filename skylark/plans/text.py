@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.functions.text import tokens
 from skylark.operators import text as ops
 from skylark.operators.scan import top_k
 from skylark.session import job_dir
@@ -61,20 +62,13 @@ def tfidf_corpus_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents, empty documents, token occurrences, distinct terms and messages."""
-    messages = _messages(spark, base_dir)
-    docs = ops.document_ids(messages)
-    counts = ops.token_counts(messages, docs)
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    n_docs_with_tokens = counts.agg(F.count_distinct("doc_id")).scalar()
-    n_tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    n_terms = counts.agg(F.count_distinct("token")).scalar()
-    n_messages = messages.agg(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        n_docs.alias("n_docs"),
-        (n_docs - n_docs_with_tokens).alias("n_empty_docs"),
-        n_tokens.cast("bigint").alias("n_tokens"),
-        n_terms.alias("n_terms"),
-        n_messages.alias("n_messages"))
+    said = _messages(spark, base_dir).select("doc_second", tokens("value").alias("tokens"))
+    per_document = said.groupBy("doc_second").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("tokens")).alias("n_tokens"))
+    totals = per_document.agg(
+        F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("n_tokens") == 0).alias("n_empty_docs"),
+        F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_messages"))
+    terms = said.select(F.explode("tokens").alias("token")).distinct().agg(F.count(F.lit(1)).alias("n_terms"))
+    return totals.join(F.broadcast(terms)).select("n_docs", "n_empty_docs", "n_tokens", "n_terms", "n_messages")
 
 
 def top_terms_per_document(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

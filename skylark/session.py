@@ -74,15 +74,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme for Python-side access in local mode."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -2,9 +2,7 @@
 
 A landed table is Parquet partitioned by a coarse range of its key
 (``key_bucket``). Merging an increment appends only the keys that are not in
-the table yet; the anti-join joins on ``(key_bucket, key)``, so dynamic
-partition pruning reads only the buckets the increment touches, not the whole
-table. Copies of one key are identical, so "insert if absent" is an upsert.
+the table yet; only the buckets that the increment touches are read for that. Copies of one key are identical, so "insert if absent" is an upsert.
 """
 
 from __future__ import annotations
@@ -33,7 +31,9 @@ def merge_increment(spark: SparkSession, increment: DataFrame, path: str, key: s
     fresh = _with_bucket(increment.dropDuplicates([key]), key, width)
     if landed_exists(spark, path):
         landed = spark.read.schema(T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])).parquet(path)
-        fresh = fresh.join(landed.select(BUCKET, key), [BUCKET, key], "left_anti")
+        # One value per ``width`` keys of the increment.
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        fresh = fresh.join(landed.where(F.col(BUCKET).isin(touched)).select(BUCKET, key), [BUCKET, key], "left_anti")
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:

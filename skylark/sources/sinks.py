@@ -22,13 +22,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Text comes back as it went in: outer spaces, quotes and backslashes are kept, in writing and reading.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def append_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Append ``df`` as CSV files to a folder (headerless by default)."""
-    df.write.mode("append").option("header", header).csv(path)
+    df.write.mode("append").options(header=header, **EXACT_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    return spark.read.schema(schema).option("header", header).csv(path)
+    return spark.read.schema(schema).options(header=header, **EXACT_CSV).csv(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

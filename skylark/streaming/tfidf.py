@@ -1,127 +1,109 @@
 """Running TF-IDF over a line stream, kept as a postings store.
 
-Each micro-batch (in ``foreachBatch``) writes two partitions keyed by its
-batch id: the token counts per ``(doc_id, token)`` it saw, then its ledger
-entries (the documents it numbered). Both writes replace that batch's
-partition, so a replayed batch rewrites the same rows, and readers only use
-batches whose ledger entry exists. The TF-IDF table is served on read from the
-postings: counts are summed per document (a document may span batches), and
-term statistics and weights are recomputed, so earlier documents are
-re-weighted whenever later ones change a token's df or last document.
-
-Documents are either the whole arrival seconds (ids dense in time order, as in
-the batch table) or the micro-batches themselves (the live behaviour: one
-document per non-empty batch).
+Lines may come in any order and more than once. A micro-batch drops the offsets
+that earlier batches landed, then writes three partitions of its own: the landed
+offsets, the token counts per document, and the documents it touched. A replayed
+batch rewrites the same partitions, and readers only use batches whose documents
+are written, which happens last.
+
+Documents are stored by key, not by number: the arrival second, or the
+micro-batch itself where one batch is one document. They are numbered in key
+order when the table is read, so a late document never shifts stored rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skylark.functions.text import tokens
 from skylark.operators import text as text_ops
+from skylark.operators.scan import dense_numbering
+from skylark.session import cut_lineage
 from skylark.sources.sinks import overwrite_partitions
 
-POSTINGS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("token", T.StringType()),
-                         T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
-LEDGER = T.StructType([T.StructField("doc_second", T.TimestampType()), T.StructField("doc_id", T.LongType()),
-                       T.StructField("n_lines", T.LongType()), T.StructField("batch_id", T.LongType())])
+SCHEMAS = {
+    "offsets": "offset bigint, offset_bucket bigint, batch_id bigint",
+    "postings": "doc_key bigint, token string, n bigint, batch_id bigint",
+    "documents": "doc_key bigint, n_lines bigint, batch_id bigint",
+}
+OFFSETS_PER_BUCKET = 1 << 20
 
 
 class PostingsStore:
-    """Folder layout of one store: ``postings/`` and ``ledger/``, partitioned by ``batch_id``."""
+    """Folder layout of one store: ``offsets``, ``postings`` and ``documents`` by batch, and snapshots."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.postings = self.root + "/postings"
-        self.ledger = self.root + "/ledger"
-
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-    def read_ledger(self, spark: SparkSession) -> DataFrame:
-        """One row per (batch, document it touched)."""
-        if not self._exists(spark, self.ledger):
-            return spark.createDataFrame([], LEDGER)
-        return spark.read.schema(LEDGER).parquet(self.ledger)
-
-    def read_postings(self, spark: SparkSession) -> DataFrame:
-        if not self._exists(spark, self.postings):
-            return spark.createDataFrame([], POSTINGS)
-        committed = self.read_ledger(spark).select("batch_id").distinct()
-        return spark.read.schema(POSTINGS).parquet(self.postings).join(committed, "batch_id", "left_semi")
-
-
-def _batch_messages(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["offset"]).where(F.col("value").isNotNull()) \
-        .withColumn("doc_second", F.date_trunc("second", "arrival_ts"))
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: PostingsStore,
-                  documents: str = "second") -> None:
-    """Number this batch's new documents and write its postings, then its ledger entries."""
-    messages = _batch_messages(batch).persist()
-    try:
-        earlier = store.read_ledger(spark).where(F.col("batch_id") < batch_id)
-        last_id = earlier.agg(F.coalesce(F.max("doc_id"), F.lit(0)).alias("m")).scalar()
-        if documents == "second":
-            seconds = messages.groupBy("doc_second").agg(F.count(F.lit(1)).alias("n_lines"))
-            known = earlier.groupBy("doc_second").agg(F.min("doc_id").alias("doc_id"))
-            fresh = seconds.join(known, "doc_second", "left_anti")
-            # The seconds of one micro-batch are few, so ranking them in one window is bounded.
-            ranked = fresh.withColumn("doc_id", last_id + F.row_number().over(Window.orderBy("doc_second")))
-            ids = ranked.select("doc_second", F.col("doc_id").cast("long")).unionByName(
-                known.join(seconds.select("doc_second"), "doc_second"))
-            # Every second this batch touched is recorded, new or not: the entries also mark
-            # the batch as committed for readers of the postings.
-            entries = seconds.join(ids, "doc_second").select("doc_second", "doc_id", "n_lines")
-            keyed = messages.join(ids, "doc_second")
-        elif documents == "batch":
-            n_lines = messages.agg(F.count(F.lit(1)).alias("n")).scalar()
-            entries = messages.agg(F.min("doc_second").alias("doc_second"), F.count(F.lit(1)).alias("n_lines")) \
-                .where(F.col("n_lines") > 0) \
-                .select("doc_second", (last_id + 1).cast("long").alias("doc_id"), "n_lines")
-            keyed = messages.withColumn("doc_id", (last_id + 1).cast("long")).where(n_lines > 0)
-        else:
-            raise ValueError(f"unknown document mode {documents!r}")
-        # Cut the lineage to the ledger before writing into it.
-        entries = entries.checkpoint(eager=True)
-        keyed = keyed.checkpoint(eager=True)
-        counts = (keyed.select("doc_id", F.explode(tokens("value")).alias("token"))
-                  .groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        overwrite_partitions(counts, store.postings, ["batch_id"])
-        overwrite_partitions(entries.withColumn("batch_id", F.lit(batch_id).cast("long")), store.ledger, ["batch_id"])
-    finally:
-        messages.unpersist()
+
+    def path(self, part: str) -> str:
+        return f"{self.root}/{part}"
+
+    def _list(self, spark: SparkSession, path: str) -> list[str]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def read(self, spark: SparkSession, part: str) -> DataFrame:
+        """All rows of one part, whether their batch is complete or not."""
+        if not self._list(spark, self.path(part)):
+            return spark.createDataFrame([], SCHEMAS[part])
+        return spark.read.schema(SCHEMAS[part]).parquet(self.path(part))
+
+    def read_complete(self, spark: SparkSession, part: str) -> DataFrame:
+        """Rows of complete batches: the newest snapshot and the batches after it."""
+        upto = max((int(n.split("=")[1]) for n in self._list(spark, self.path("snapshots")) if n.startswith("upto=")), default=-1)
+        rows = self.read(spark, part).where(F.col("batch_id") > upto) \
+            .join(self.read(spark, "documents").select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
+        if upto < 0:
+            return rows
+        return spark.read.parquet(f"{self.path('snapshots')}/upto={upto}/{part}").unionByName(rows)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Sum up all complete batches in a new snapshot, so that readers open few files."""
+        upto = self.read(spark, "documents").agg(F.max("batch_id")).first()[0]
+        if upto is None or f"upto={upto}" in self._list(spark, self.path("snapshots")):
+            return
+        target = f"{self.path('snapshots')}/.upto={upto}"
+        self.read_complete(spark, "postings").groupBy("doc_key", "token").agg(F.sum("n").alias("n")).write.parquet(f"{target}/postings")
+        self.read_complete(spark, "documents").groupBy("doc_key").agg(F.sum("n_lines").alias("n_lines")).write.parquet(f"{target}/documents")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(path(target), path(target.replace("/.upto", "/upto")))
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: PostingsStore, documents: str = "second") -> None:
+    """Write the new lines of one micro-batch to ``store``."""
+    if documents not in ("second", "batch"):
+        raise ValueError(f"unknown document mode {documents!r}")
+    number = F.lit(batch_id).cast("long")
+    key = F.unix_seconds(F.date_trunc("second", "arrival_ts")) if documents == "second" else number
+    lines = batch.where(F.col("value").isNotNull()).select("offset", "value", key.alias("doc_key")).distinct() \
+        .withColumn("offset_bucket", F.floor(F.col("offset") / OFFSETS_PER_BUCKET))
+    # One value per million offsets of the batch; only those parts of the landed offsets are read.
+    buckets = [r[0] for r in lines.select("offset_bucket").distinct().collect()]
+    landed = store.read(spark, "offsets").where(F.col("offset_bucket").isin(buckets) & (F.col("batch_id") < batch_id))
+    fresh = cut_lineage(lines.join(landed, ["offset_bucket", "offset"], "left_anti").withColumn("batch_id", number))
+    overwrite_partitions(fresh.select("offset", "offset_bucket", "batch_id"), store.path("offsets"), ["offset_bucket", "batch_id"])
+    counts = fresh.select("doc_key", "batch_id", F.explode(tokens("value")).alias("token")).groupBy("doc_key", "token", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    overwrite_partitions(counts, store.path("postings"), ["batch_id"])
+    overwrite_partitions(fresh.groupBy("doc_key", "batch_id").agg(F.count(F.lit(1)).alias("n_lines")), store.path("documents"), ["batch_id"])
 
 
 def start(spark: SparkSession, lines: DataFrame, store: PostingsStore, checkpoint: str,
-          documents: str = "second", available_now: bool = True, dedupe_delay: str = "10 minutes") -> StreamingQuery:
-    """Run the store over a stream of ``offset, arrival_ts, value`` rows.
-
-    Offset copies are removed with streaming de-duplication bounded by a
-    watermark on arrival time (copies share their arrival time).
-    """
-    deduped = (lines.select("offset", "arrival_ts", "value")
-               .withWatermark("arrival_ts", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["offset"]))
-    writer = (deduped.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, store, documents))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+          documents: str = "second", available_now: bool = True) -> StreamingQuery:
+    """Run the store over a stream of ``offset, arrival_ts, value`` rows."""
+    writer = lines.select("offset", "arrival_ts", "value").writeStream \
+        .foreachBatch(lambda df, number: process_batch(spark, df, number, store, documents)) \
+        .option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
 
 
 def current_tfidf(spark: SparkSession, store: PostingsStore, idf: str = "last_seen") -> DataFrame:
-    """The TF-IDF table as of the last committed micro-batch."""
-    postings = store.read_postings(spark).groupBy("doc_id", "token").agg(F.sum("n").alias("n"))
-    sizes = postings.groupBy("doc_id").agg(F.sum("n").alias("doc_tokens"))
-    tf = text_ops.term_frequency(postings.join(sizes, "doc_id"))
-    n_docs = store.read_ledger(spark).agg(F.count_distinct("doc_id").alias("n")) if idf == "corpus" else None
+    """The TF-IDF table as of the last complete micro-batch."""
+    ids = cut_lineage(dense_numbering(store.read_complete(spark, "documents"), "doc_key", F.floor(F.col("doc_key") / 3600), "doc_id"))
+    postings = store.read_complete(spark, "postings").groupBy("doc_key", "token").agg(F.sum("n").alias("n"))
+    sizes = postings.groupBy("doc_key").agg(F.sum("n").alias("doc_tokens"))
+    tf = text_ops.term_frequency(postings.join(sizes, "doc_key").join(ids, "doc_key").drop("doc_key"))
+    n_docs = ids.agg(F.count(F.lit(1)).alias("n")) if idf == "corpus" else None
     return text_ops.weight_terms(tf, text_ops.term_stats(tf), idf=idf, n_docs=n_docs)

@@ -10,7 +10,7 @@ from skylark.plans import games, scores as score_plans
 from skylark.plans._sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-GAME_JOBS = ["sessionize_games", "session_counters", "tick_samples", "session_features", "running_score",
+GAME_JOBS = ["sessionize_games", "player_retention", "session_counters", "tick_samples", "session_features", "running_score",
              "score_updates", "running_best", "proximity_hits"]
 SCORE_JOBS = ["parse_score_messages", "latest_scores", "top_scores", "top_scores_by_name", "daily_top_scores",
               "latest_max_score", "score_history_rollup"]
@@ -128,3 +128,21 @@ def test_approx_daily_players_within_five_percent(spark, sf_small):
     assert set(est) == set(exact)
     for day, n in exact.items():
         assert abs(est[day] - n) <= 0.05 * n
+
+
+def test_tick_positions_follow_client_seq_and_keep_gaps(spark):
+    at = lambda second: T0 + dt.timedelta(seconds=second)
+    rows = [(1, " ana", 1, at(0), "start", None, None, None, 1, T0), (2, " ana", 2, at(-1), "shot", 9.0, 9.0, None, 1, T0),
+            (3, " ana", 3, at(0.9), "move", 1.0, 1.0, None, 1, T0), (4, " ana", 4, at(0.5), "move", 2.0, 2.0, None, 1, T0),
+            (5, " ana", 5, at(1.5), "shot", None, None, None, 1, T0), (6, " ana", 6, at(2.1), "death", None, None, None, 1, T0)]
+    ev = telemetry.assign_games(spark.createDataFrame(rows, GAME_SCHEMA))
+    got = [(r.tick, r.x, r.y, r.shots) for r in telemetry.ticks(ev).orderBy("tick").collect()]
+    assert got == [(1, 2.0, 2.0, 0), (2, None, None, 1)]
+
+
+def test_csv_keeps_outer_spaces_and_quotes(spark, scratch_dir):
+    from skylark.sources.sinks import append_csv, read_csv
+    names = [" ana", "ana ", 'a "b" c', "back\\slash", "a,b", None]
+    df = spark.createDataFrame([(n, 1) for n in names], "player string, game_no int")
+    append_csv(df, scratch_dir + "/csv")
+    assert {r.player for r in read_csv(spark, scratch_dir + "/csv", df.schema).collect()} == set(names)

@@ -11,7 +11,7 @@ from skylark.plans._sql import reference_sql
 from skylark.sources.recordings import read_recording_files
 from tests.compare import assert_same_rows, duckdb_result
 
-SENSOR_JOBS = ["parse_sensor_messages", "quarantine_sensor_messages", "sensor_feed_quality",
+SENSOR_JOBS = ["parse_sensor_messages", "sensor_device_clock_skew", "quarantine_sensor_messages", "sensor_feed_quality",
                "sensor_window_features", "read_recordings", "block_features"]
 
 
@@ -20,7 +20,7 @@ def test_sensor_jobs_match_reference_sql(spark, sf_small, name):
     assert_same_rows(getattr(plans, name)(spark, sf_small), duckdb_result(reference_sql(name), sf_small))
 
 
-@pytest.mark.parametrize("name", ["parse_sensor_messages", "sensor_feed_quality", "block_features"])
+@pytest.mark.parametrize("name", ["parse_sensor_messages", "sensor_device_clock_skew", "sensor_feed_quality", "block_features"])
 def test_sensor_jobs_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
 

@@ -26,7 +26,7 @@ def test_streaming_tfidf_across_batches_restart_and_replay(spark, sf_small, scra
     q = tfidf_stream.start(spark, first, store, ck, available_now=True)
     q.awaitTermination()
     # Replay batch 1 by hand: it rewrites the same partitions.
-    batches = sorted(r.batch_id for r in store.read_ledger(spark).select("batch_id").distinct().collect())
+    batches = sorted(r.batch_id for r in store.read(spark, "documents").select("batch_id").distinct().collect())
     assert len(batches) >= 3
     chunk1 = spark.read.parquet(scratch_dir + "/chunks").where("chunk = 1").drop("chunk")
     tfidf_stream.process_batch(spark, chunk1, batches[1], store)
@@ -178,5 +178,97 @@ def test_session_stream_with_late_rows_and_restart(spark, sf_small, scratch_dir)
     sessions.signal_end_of_input(spark, control)
     run()
     from skylark.plans.games import SESSION_FEATURE_SCHEMA
-    got = spark.read.schema(spark.createDataFrame([], SESSION_FEATURE_SCHEMA).schema).csv(scratch_dir + "/features").drop("batch_id")
+    from skylark.sources.sinks import read_csv
+    got = read_csv(spark, scratch_dir + "/features", spark.createDataFrame([], SESSION_FEATURE_SCHEMA).schema).drop("batch_id")
     assert_same_rows(got, duckdb_result(reference_sql("streaming_session_features"), sf_small))
+
+
+def test_text_store_takes_lines_in_any_order(spark, sf_tiny, scratch_dir):
+    feed = spark.read.schema(SCHEMAS["text_feed"]).parquet(f"{sf_tiny}/text_feed.parquet")
+    store = tfidf_stream.PostingsStore(scratch_dir + "/store")
+    parts = [feed.where(F.pmod(F.hash("offset"), F.lit(3)) == n) for n in range(3)]
+    for number, part in enumerate([parts[2], parts[0].union(parts[2].limit(50)), parts[1], parts[1]]):
+        tfidf_stream.process_batch(spark, part, number, store)
+        if number == 1:
+            store.compact(spark)
+    tfidf_stream.process_batch(spark, parts[1], 2, store)
+    for idf in ("last_seen", "corpus"):
+        rounded = ["doc_id", "token", F.round("tf", 9), F.round("idf", 9)]
+        got, expected = tfidf_stream.current_tfidf(spark, store, idf).select(rounded), text_ops.tfidf(feed, idf=idf).select(rounded)
+        assert got.count() == expected.count() and not got.exceptAll(expected).count()
+
+
+def _batches(spark, folder, name, rows):
+    """Write rows as one file per micro-batch, in order."""
+    import os
+
+    import pyarrow.parquet as pq
+    os.makedirs(folder, exist_ok=True)
+    for number, batch in enumerate(rows):
+        pq.write_table(spark.createDataFrame(batch, SCHEMAS[name]).toArrow(), path := f"{folder}/{name}_{number}.parquet")
+        os.utime(path, (1_000_000 + number, 1_000_000 + number))
+
+
+def test_a_fast_device_clock_leaves_other_devices_alone(spark, scratch_dir):
+    import datetime as dt
+
+    from skylark.operators import sensors
+    from skylark.sources.tables import stream_table
+    from skylark.streaming import windows as ws
+    noon = dt.datetime(2024, 3, 1, 12)
+    batches, offset = [], 0
+    for batch in range(4):
+        rows = []
+        for second in range(0, 60, 2):
+            now = noon + dt.timedelta(minutes=5 * batch, seconds=second)
+            for device, ahead in (("right", 0), ("fast", 24)):
+                stamp = now + dt.timedelta(hours=7 + ahead)
+                rows.append((offset := offset + 1, device, f"{stamp:%Y-%m-%d %H:%M:%S},{second}.5,1.0,{batch}.25", now + dt.timedelta(seconds=1)))
+        batches.append(rows)
+    _batches(spark, scratch_dir + "/in", "sensor_feed", batches)
+    ws.start_windows(stream_table(spark, scratch_dir + "/in", "sensor_feed", 1), scratch_dir + "/log", scratch_dir + "/ck").awaitTermination()
+    feed = spark.read.schema(SCHEMAS["sensor_feed"]).parquet(scratch_dir + "/in")
+    assert_same_rows(ws.read_windows(spark, scratch_dir + "/log"), sensors.window_features(sensors.good_readings(feed)).toPandas())
+
+
+def _game(player, first, start, received, ahead=0):
+    """Rows of a short game: start, shot, kill, death, one second apart."""
+    import datetime as dt
+    return [(first + n, player, first + 10 * n, start + dt.timedelta(seconds=n, hours=ahead), kind, 1.0, 2.0, 3 if kind == "kill" else None, 1, received)
+            for n, kind in enumerate(["start", "shot", "kill", "death"])]
+
+
+def test_a_fast_player_clock_leaves_other_games_alone(spark, scratch_dir):
+    import datetime as dt
+
+    from skylark.operators import telemetry
+    from skylark.plans.streams import streaming_session_features
+    noon = dt.datetime(2024, 3, 1, 12)
+    rows = [_game("fast", 100 * n, noon + dt.timedelta(hours=n), noon + dt.timedelta(hours=n), 24) +
+            _game("right", 100 * n + 50, noon + dt.timedelta(hours=n), noon + dt.timedelta(hours=n, minutes=1)) for n in range(3)]
+    _batches(spark, scratch_dir + "/in", "game_events", rows)
+    events = spark.read.schema(SCHEMAS["game_events"]).parquet(scratch_dir + "/in")
+    expected = telemetry.session_features(telemetry.assign_games(events)).toPandas()
+    assert len(expected) == 6
+    assert_same_rows(streaming_session_features(spark, scratch_dir + "/in"), expected)
+
+
+def test_late_kills_are_published_once(spark, scratch_dir):
+    import datetime as dt
+
+    from skylark.operators import telemetry
+    from skylark.streaming import score_messages
+    noon = dt.datetime(2024, 3, 1, 12)
+    game = _game("ana", 10, noon, noon)
+    late = [(20 + n, "ana", 32 + n, noon, "kill", 1.0, 2.0, 5, 1, noon + delay)
+            for n, delay in enumerate([dt.timedelta(hours=4), dt.timedelta(days=8)])]
+    frames = [spark.createDataFrame(rows, SCHEMAS["game_events"]) for rows in (game[:3], late[:1], game[3:] + late[1:])]
+    for number, frame in [(0, frames[0]), (1, frames[1]), (1, frames[1]), (2, frames[2]), (3, frames[0])]:
+        score_messages.publish_batch(spark, frame, number, scratch_dir)
+    events = frames[0].union(frames[1]).union(frames[2])
+    updates = telemetry.score_updates(telemetry.running_score(telemetry.assign_games(events)))
+    expected = sorted((r.client_seq, f"ana: {r.score}") for r in updates.collect())
+    got = sorted((r.client_seq, r.value) for r in score_messages.current_messages(spark, scratch_dir).collect())
+    assert got == expected
+    topic = score_messages.read_topic(spark, scratch_dir)
+    assert topic.count() == topic.select("player", "client_seq", "value").distinct().count()
