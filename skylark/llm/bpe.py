@@ -26,9 +26,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-NEVER = np.iinfo(np.int64).max
+NEVER = int(np.iinfo(np.int64).max)
 # Words remembered by a worker before it starts afresh.
 REMEMBERED_WORDS = 500_000
+# Symbols from which on a queue finds the next pair faster than a look at all of them.
+QUEUE_FROM = 64
 # How the vocabulary's text is cut into words, and the characters for which LATIN_WORD does the same:
 # Latin letters, ASCII and general punctuation. Texts with others are cut by the library.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -138,7 +140,19 @@ class WordEncoder:
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Encode ``word`` exactly: always merge the pair of the lowest rank, leftmost first."""
-        ids: list[int | None] = [self.vocab[s] for s in self.symbols(word)]
+        ids = [self.vocab[s] for s in self.symbols(word)]
+        if len(ids) > QUEUE_FROM:
+            return self._merge_long(ids)
+        while len(ids) > 1:
+            ranks = [self.merges.get(pair, NEVER) for pair in zip(ids, ids[1:])]
+            if (lowest := min(ranks)) == NEVER:
+                break
+            at = ranks.index(lowest)
+            ids[at:at + 2] = [self.made[lowest]]
+        return tuple(ids)
+
+    def _merge_long(self, ids: list[int | None]) -> tuple[int, ...]:
+        """The same with a queue of pairs, whose time hardly grows faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(r, i) for i, pair in enumerate(zip(ids, ids[1:])) if (r := self.merges.get(pair)) is not None]
         heapq.heapify(queue)
