@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 NEVER = np.iinfo(np.int64).max
 # Words remembered by a worker before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 # How the vocabulary's text is cut into words, and the characters for which LATIN_WORD does the same:
 # Latin letters, ASCII and general punctuation. Texts with others are cut by the library.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
