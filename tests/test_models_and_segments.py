@@ -91,3 +91,16 @@ def test_personas_follow_the_naming_rule(spark, sf_small):
         assert persona.endswith("killer") == (cluster in set(killers))
     seg = segments.player_segmentation(spark, sf_small).toPandas()
     assert seg.n_games.sum() == len(personas)
+
+
+def test_persona_shares_add_up(spark):
+    import datetime as dt
+
+    from skylark.operators.retention import persona_shares
+    day = lambda n: dt.datetime(2024, 3, 4) + dt.timedelta(days=n)
+    games = spark.createDataFrame([("ana", 1, day(0)), ("ana", 2, day(6)), ("ana", 3, day(7))], "player string, game_no long, end_ts timestamp")
+    personas = spark.createDataFrame([("ana", 1, "casual killer"), ("ana", 2, "hardcore killer"), ("ana", 3, "casual killer")],
+                                     "player string, game_no long, persona string")
+    got = {(r.week_start.day, r.persona): (r.n_games, r.week_games, r.share) for r in persona_shares(personas, games).collect()}
+    assert len(got) == 8 and got[4, "casual killer"] == (1, 2, 0.5) and got[11, "casual killer"] == (1, 1, 1.0)
+    assert got[11, "hardcore achiever"] == (0, 1, 0.0)
