@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylark.session import cut_lineage
+
 CLUSTER_FEATURES = ["avg_x", "avg_y", "coins", "kills", "avg_shots", "misses"]
 PERSONAS = ["casual killer", "hardcore killer", "casual achiever", "hardcore achiever"]
 KEYS = ["player", "game_no"]
@@ -41,23 +43,34 @@ def scaling_stage(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES) -> SQLTra
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def fit_segmentation(rows: DataFrame, k: int = 4, components: int = 2, seed: int = 42,
+def fit_components(rows: DataFrame, components: int = 2, cols: list[str] = CLUSTER_FEATURES) -> PipelineModel:
+    """Scaling and PCA fitted on ``rows``."""
+    return Pipeline(stages=[scaling_stage(rows, cols),
+                            VectorAssembler(inputCols=[f"scaled_{c}" for c in cols], outputCol="scaled"),
+                            PCA(k=components, inputCol="scaled", outputCol="pcs")]).fit(rows)
+
+
+def fit_segmentation(rows: DataFrame, k: int = 4, components: int = 2, seed: int = 42, starts: int = 10,
                      cols: list[str] = CLUSTER_FEATURES) -> PipelineModel:
-    """Scaling, PCA and k-means fitted on ``rows``, as one pipeline."""
-    stages = [scaling_stage(rows, cols),
-              VectorAssembler(inputCols=[f"scaled_{c}" for c in cols], outputCol="scaled"),
-              PCA(k=components, inputCol="scaled", outputCol="pcs"),
-              KMeans(k=k, seed=seed, featuresCol="pcs", predictionCol="cluster", maxIter=50, tol=1e-6)]
-    return Pipeline(stages=stages).fit(rows)
+    """Scaling, PCA and k-means fitted on ``rows``, as one pipeline.
 
+    K-means may end in a poor local optimum, so the best of several seeded ``starts`` is taken. Each
+    runs until its centres stand still, so that every game ends in the cluster with the nearest centre.
+    """
+    placing = fit_components(rows, components, cols)
+    placed = cut_lineage(placing.transform(rows).select("pcs"))
+    fits = [KMeans(k=k, seed=seed + start, featuresCol="pcs", predictionCol="cluster", maxIter=200, tol=1e-12).fit(placed)
+            for start in range(starts)]
+    return PipelineModel(stages=[*placing.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
-def scaled(model: PipelineModel, rows: DataFrame, cols: list[str] = CLUSTER_FEATURES) -> DataFrame:
-    out = model.stages[0].transform(rows)
+
+def scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES) -> DataFrame:
+    out = scaling_stage(rows, cols).transform(rows)
     return out.select(*KEYS, *[F.col(f"scaled_{c}").alias(c) for c in cols])
 
 
 def components(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    out = PipelineModel(stages=model.stages[:3]).transform(rows)
+    out = model.transform(rows)
     arr = vector_to_array("pcs")
     return out.select(*KEYS, arr[0].alias("pc1"), arr[1].alias("pc2"))
 

@@ -14,25 +14,25 @@ from skylark.sources.tables import read_table
 
 
 def clusterable_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of the finished games, saved once: fitting reads them many times."""
     events = cut_lineage(telemetry.assign_games(read_table(spark, base_dir, "game_events")))
-    return ops.clusterable(telemetry.session_features(events))
+    return cut_lineage(ops.clusterable(telemetry.session_features(events)))
 
 
 def _fit(spark: SparkSession, base_dir: str, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    rows = clusterable_games(spark, base_dir).cache()
+    rows = clusterable_games(spark, base_dir)
     return ops.fit_segmentation(rows, seed=seed), rows
 
 
 def scale_session_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six clustering features standardised with the population SD."""
-    model, rows = _fit(spark, base_dir)
-    return ops.scaled(model, rows)
+    return ops.scaled(clusterable_games(spark, base_dir))
 
 
 def session_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """First two principal components of the standardised features."""
-    model, rows = _fit(spark, base_dir)
-    return ops.components(model, rows)
+    rows = clusterable_games(spark, base_dir)
+    return ops.components(ops.fit_components(rows), rows)
 
 
 def cluster_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,13 +69,13 @@ def test_components_and_clusters_laws(spark, sf_small):
     pts = placed[["pc1", "pc2"]].to_numpy()
     c = centres.to_numpy()
     nearest = np.argmin(((pts[:, None, :] - c[None, :, :]) ** 2).sum(-1), axis=1)
-    assert (centres.index.to_numpy()[nearest] == placed.cluster.to_numpy()).mean() > 0.99
+    assert (centres.index.to_numpy()[nearest] == placed.cluster.to_numpy()).all()
     wcss = ((pts - centres.loc[placed.cluster].to_numpy()) ** 2).sum()
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     vec = VectorAssembler(inputCols=["pc1", "pc2"], outputCol="f").transform(spark.createDataFrame(placed[["pc1", "pc2"]]))
     best = min(KMeans(k=4, seed=s, featuresCol="f", maxIter=100).fit(vec).summary.trainingCost for s in range(10))
-    assert wcss <= 1.1 * best
+    assert wcss <= 1.01 * best
 
 
 def test_personas_follow_the_naming_rule(spark, sf_small):
