@@ -93,11 +93,11 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
 
     With ``few_groups``, such as classes and features, the table of groups is sent to every task.
 
-    Groups of at most ``accuracy`` values are ranked directly. Larger groups are
-    first bracketed with ``percentile_approx`` (rank error at most n / accuracy);
-    only the distinct values inside each bracket, with their multiplicities, are
-    ranked, offset by the exact count below the bracket. Each ranking therefore
-    sees a bounded number of rows however large a group is.
+    Each quantile is first bracketed with ``percentile_approx`` (rank error at
+    most n / accuracy); only the distinct values inside the bracket, with their
+    multiplicities, are ranked, offset by the exact count below it. The values next
+    to the bracket are kept too, as a short bracket may end one value early. Each
+    ranking therefore sees a bounded share of the rows however large a group is.
 
     ``long`` has ``keys..., value`` with NULLs already removed. Returns
     ``keys..., n, q0, q1, ...`` (one column per probability).
@@ -110,20 +110,17 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("value", lows + highs, accuracy).alias("_b"))
     k = len(probs)
-    bracket_cols = []
-    for i in range(k):
-        small = F.col("_n") <= accuracy
-        lo = F.when(small, F.lit(None).cast("double")).otherwise(F.col("_b")[i])
-        hi = F.when(small, F.lit(None).cast("double")).otherwise(F.col("_b")[k + i])
-        bracket_cols.append(F.struct(F.lit(i).alias("q"), lo.alias("lo"), hi.alias("hi")))
-    brackets = stats.select(*keys, "_n", F.explode(F.array(*bracket_cols)).alias("_br")) \
-                    .select(*keys, "_n", "_br.q", "_br.lo", "_br.hi")
+    brackets = stats.select(*keys, "_n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("q"), F.col("_b")[i].alias("lo"), F.col("_b")[k + i].alias("hi")) for i in range(k)])))
     joined = long.join(F.broadcast(brackets) if few_groups else brackets, keys)
-    below = joined.groupBy(*keys, "q").agg(F.count_if(F.col("value") < F.col("lo")).alias("_below"))
-    inside = joined.where(F.col("lo").isNull() | ((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
+    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    around = joined.groupBy(*keys, "q").agg(
+        F.count_if(value < lo).alias("_below"), F.max(F.when(value < lo, value)).alias("_before"),
+        F.min(F.when(value > hi, value)).alias("_after"))
+    inside = joined.where((value >= lo) & (value <= hi))
     distinct = inside.groupBy(*keys, "q", "_n", "value").agg(F.count(F.lit(1)).alias("_m"))
     w = Window.partitionBy(*keys, "q").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.withColumn("_cum", F.sum("_m").over(w)).join(below, [*keys, "q"])
+    ranked = distinct.withColumn("_cum", F.sum("_m").over(w)).join(around, [*keys, "q"])
     # positions are 0-based: value covers [below + cum - m, below + cum - 1]
     prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("q") + 1)
     pos = prob * (F.col("_n") - 1)
@@ -131,12 +128,12 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     first = ranked.withColumn("_start", F.col("_below") + F.col("_cum") - F.col("_m")) \
                   .withColumn("_end", F.col("_below") + F.col("_cum") - 1) \
                   .withColumn("_pos", pos).withColumn("_i", i_lo)
-    at_next = F.min(F.when(F.col("_end") >= F.col("_i") + 1, F.col("value")))
-    picked = first.groupBy(*keys, "q", "_n").agg(
-        F.min(F.when((F.col("_start") <= F.col("_i")) & (F.col("_end") >= F.col("_i")), F.col("value"))).alias("_vi"),
-        at_next.alias("_vj"), F.first("_pos").alias("_pos"))
-    frac = F.col("_pos") - F.floor(F.col("_pos"))
-    value = F.when(frac == 0, F.col("_vi")).otherwise(F.col("_vi") + frac * (F.col("_vj") - F.col("_vi")))
+    picked = first.groupBy(*keys, "q", "_n", "_below", "_before", "_after", "_pos", "_i").agg(
+        F.min(F.when((F.col("_start") <= F.col("_i")) & (F.col("_end") >= F.col("_i")), value)).alias("_in"),
+        F.min(F.when(F.col("_end") >= F.col("_i") + 1, value)).alias("_next"))
+    at = F.when(F.col("_i") < F.col("_below"), F.col("_before")).otherwise(F.coalesce("_in", "_after"))
+    frac = F.col("_pos") - F.col("_i")
+    value = F.when(frac == 0, at).otherwise(at + frac * (F.coalesce("_next", "_after") - at))
     per_q = picked.select(*keys, F.col("_n").alias("n"), "q", value.alias("v"))
     wide = per_q.groupBy(*keys, "n").pivot("q", list(range(k))).agg(F.first("v"))
     return wide.select(*keys, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(k)])

@@ -67,6 +67,17 @@ def test_exact_quantiles_large_group_uses_brackets(spark):
         assert q == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
+def test_exact_quantiles_of_small_groups(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    groups = {f"g{n}": [float(x) for x in rng.normal(size=n).round(1)] for n in range(1, 41)}
+    df = spark.createDataFrame([(k, v) for k, vals in groups.items() for v in vals], "k string, value double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.95, 1.0]
+    for row in profiling.exact_quantiles(df, ["k"], probs).collect():
+        assert row.n == len(groups[row.k])
+        assert [row[f"q{i}"] for i in range(6)] == pytest.approx([float(q) for q in np.quantile(groups[row.k], probs)], abs=1e-9), row.k
+
+
 def test_histogram_worked_example(spark):
     df = spark.createDataFrame([("a", float(v)) for v in range(11)], "activity string, x_sd double")
     rows = profiling.histogram(df, "activity", ["x_sd"]).orderBy("bin").collect()
