@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint dir).
     Only when neither is set, a folder under the SQL warehouse is chosen and
-    registered, so ``DataFrame.checkpoint()`` works too.
+    registered, so ``DataFrame.checkpoint()`` works too. On a cluster, executors
+    cannot be expected to share a local folder, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and urlparse(warehouse).scheme in ("", "file"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = warehouse.rstrip("/") + "/_skylark_checkpoints"
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
