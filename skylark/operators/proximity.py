@@ -2,43 +2,53 @@
 
 Two objects hit when the distance between their ``(x + width, y + height)``
 corners is strictly below ``(w_a + w_b + h_a + h_b) / divisor``. Instead of
-pairing every bullet with every object of a frame, objects are placed on a grid
-whose cells are at least as wide as the largest possible limit; a bullet is
-joined only with objects in its own and the eight neighbouring cells (the
-bullet side is the one copied), then the exact distance test runs. The equi-join keys spread a crowded frame over cells.
+pairing every bullet with every object of a frame, objects are placed on grids.
+Each object has a size level, a power of two above its width plus height, and
+each level has a grid whose cells are as wide as the largest limit among objects
+up to that level. A pair meets once, on the grid of the larger of the two, so one
+huge object does not widen the cells in which small ones are compared. The
+bullet side is copied into the eight neighbouring cells; then the exact distance
+test runs. The equi-join keys spread a crowded frame over cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SMALLEST_SIZE = 1e-9
+
+
+def _levels(objs: DataFrame) -> Column:
+    """The size levels in ``objs``: a few small integers, as the exponent of a double is bounded."""
+    return F.coalesce(objs.agg(F.collect_set("level")).scalar(), F.array().cast("array<bigint>"))
+
 
 def proximity_hits(positions: DataFrame, divisor: float = 5.0, bullet_kind: str = "bullet") -> DataFrame:
+    size = F.greatest(F.col("width") + F.col("height"), F.lit(SMALLEST_SIZE))
     objs = positions.distinct().select(
         "session_id", "frame", "object_id", "kind", "width", "height",
-        (F.col("x") + F.col("width")).alias("cx"), (F.col("y") + F.col("height")).alias("cy"))
-    # The largest limit is (max(w + h) of bullets + max(w + h) of others) / divisor; one cell spans it.
-    bound = objs.agg(F.struct(
-        F.max(F.when(F.col("kind") == bullet_kind, F.col("width") + F.col("height"))).alias("b"),
-        F.max(F.when(F.col("kind") != bullet_kind, F.col("width") + F.col("height"))).alias("o"))).scalar()
-    cell = F.greatest((F.coalesce(bound.getField("b"), F.lit(0.0)) + F.coalesce(bound.getField("o"), F.lit(0.0)))
-                      / F.lit(divisor), F.lit(1e-9))
-    gx = F.floor(F.col("cx") / cell)
-    gy = F.floor(F.col("cy") / cell)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    # Bullets (usually the smaller side) are copied into their cell and the 8 around it; every
-    # other object stays in its own cell.
-    bullets = (objs.where(F.col("kind") == bullet_kind)
-               .select("session_id", "frame", F.col("object_id").alias("bullet_id"), F.col("width").alias("bw"),
-                       F.col("height").alias("bh"), F.col("cx").alias("bx"), F.col("cy").alias("by"),
-                       gx.alias("_gx"), gy.alias("_gy"), F.explode(offsets).alias("_d"))
-               .select("session_id", "frame", "bullet_id", "bw", "bh", "bx", "by",
-                       (F.col("_gx") + F.col("_d.dx")).alias("gx"), (F.col("_gy") + F.col("_d.dy")).alias("gy")))
-    others = objs.where(F.col("kind") != bullet_kind).select(
-        "session_id", "frame", "object_id", "kind", "width", "height", "cx", "cy", gx.alias("gx"), gy.alias("gy"))
-    pairs = bullets.join(others, ["session_id", "frame", "gx", "gy"])
+        (F.col("x") + F.col("width")).alias("cx"), (F.col("y") + F.col("height")).alias("cy"),
+        (F.floor(F.log2(size)) + 1).alias("level"))
+    bullets, others = objs.where(F.col("kind") == bullet_kind), objs.where(F.col("kind") != bullet_kind)
+
+    # ``by_bullet`` tells whose level a grid belongs to. Bullets win ties, so no pair meets twice.
+    def on_grids(side: DataFrame, opposite: DataFrame, by_bullet: bool) -> DataFrame:
+        larger = (lambda g: g > F.col("level")) if by_bullet else (lambda g: g >= F.col("level"))
+        own = F.array(F.struct(F.lit(by_bullet).alias("by_bullet"), F.col("level").alias("grid")))
+        above = F.transform(F.filter("_levels", larger), lambda g: F.struct(F.lit(not by_bullet).alias("by_bullet"), g.alias("grid")))
+        cell = F.pow(F.lit(2.0), F.col("grid") + 1) / F.lit(divisor)
+        return side.withColumn("_levels", _levels(opposite)).select("*", F.inline(F.concat(own, above))) \
+            .withColumns({"gx": F.floor(F.col("cx") / cell), "gy": F.floor(F.col("cy") / cell)})
+
+    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    shot = on_grids(bullets, others, by_bullet=True) \
+        .select("*", F.inline(near)) \
+        .select("session_id", "frame", "by_bullet", "grid", F.col("object_id").alias("bullet_id"), F.col("width").alias("bw"),
+                F.col("height").alias("bh"), F.col("cx").alias("bx"), F.col("cy").alias("by"),
+                (F.col("gx") + F.col("dx")).alias("gx"), (F.col("gy") + F.col("dy")).alias("gy"))
+    targets = on_grids(others, bullets, by_bullet=False)
+    pairs = shot.join(targets, ["session_id", "frame", "by_bullet", "grid", "gx", "gy"])
     dx = F.col("bx") - F.col("cx")
     dy = F.col("by") - F.col("cy")
     distance = F.sqrt(dx * dx + dy * dy)

@@ -146,3 +146,21 @@ def test_csv_keeps_outer_spaces_and_quotes(spark, scratch_dir):
     df = spark.createDataFrame([(n, 1) for n in names], "player string, game_no int")
     append_csv(df, scratch_dir + "/csv")
     assert {r.player for r in read_csv(spark, scratch_dir + "/csv", df.schema).collect()} == set(names)
+
+
+def test_collisions_equal_brute_force_with_one_huge_object(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(1, f, i, "bullet" if i % 3 == 0 else "ship", rng.uniform(-90, 90), rng.uniform(-90, 90),
+             float(rng.choice([0, 1, 4, 30])), float(rng.choice([0, 2, 8, 33]))) for f in range(3) for i in range(150)]
+    rows += [(1, 0, 900, "ship", -3000.0, -2500.0, 3000.0, 2500.0), (1, 1, 901, "bullet", -2000.0, -2100.0, 2048.0, 2048.0)]
+    expected = set()
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[3] == "bullet" and b[3] != "bullet":
+                gap = ((a[4] + a[6] - b[4] - b[6]) ** 2 + (a[5] + a[7] - b[5] - b[7]) ** 2) ** 0.5
+                if gap < (a[6] + a[7] + b[6] + b[7]) / 5:
+                    expected.add((a[1], a[2], b[2]))
+    table = spark.createDataFrame(rows, "session_id long, frame long, object_id long, kind string, x double, y double, width double, height double")
+    got = [(r.frame, r.bullet_id, r.object_id) for r in proximity.proximity_hits(table).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 100
