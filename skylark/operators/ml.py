@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from skylark.functions.hashing import uniform
 from skylark.functions.stats import present
+from skylark.operators.scan import dense_numbering
+from skylark.session import cut_lineage
 
 FEATURES = ["x_sd", "y_sd", "z_sd"]
 # Raw activity codes used by logistic regression: 1 run, 2 walk, 3 stand.
@@ -98,3 +100,26 @@ def predictions(model: PipelineModel, rows: DataFrame, kind: str) -> DataFrame:
         labels = model.stages[-1].getLabels()
         label = (F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("activity")) - 1).cast("double")
     return scored.select("window_id", label.alias("label"), "prediction", "predicted_activity", "activity")
+
+
+def cross_validate(rows: DataFrame, group: str, folds: int = 5, seed: int = 42, labelled: DataFrame | None = None) -> DataFrame:
+    """``model, fold, n_train, n_test, n_subjects, accuracy`` of every model on groups it has not seen.
+
+    The values of ``group`` are dealt to the folds in turn, so that few groups still fill several folds.
+    A fold that holds all rows leaves nothing to train on and is left out.
+    """
+    numbers = dense_numbering(rows, group, F.ascii(group), "_number", start=0)
+    folded = cut_lineage(rows.join(numbers, group).withColumn("fold", (F.col("_number") % folds + 1).cast("int")))
+    sizes = folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"), F.count_distinct(group).alias("n_subjects")).collect()
+    total = sum(s.n_test for s in sizes)
+    result = rows.sparkSession.createDataFrame([], "model string, fold int, n_train bigint, n_test bigint, n_subjects bigint, accuracy double")
+    for size in sizes:
+        if size.n_test == total:
+            continue
+        train, test = folded.where(F.col("fold") != size.fold), folded.where(F.col("fold") == size.fold)
+        for kind in MODEL_NAMES:
+            scored = fit_classifier(train, kind, seed=seed, labelled=labelled).transform(test)
+            right = F.coalesce(F.col("predicted_activity") == F.col("activity"), F.lit(False))
+            result = result.union(scored.agg(F.avg(right.cast("int")).alias("accuracy")).select(
+                F.lit(kind), F.lit(size.fold), F.lit(total - size.n_test), F.lit(size.n_test), F.lit(size.n_subjects), "accuracy"))
+    return result

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylark.functions.stats import present
+from skylark.operators.scan import running_total
 
 SD_FEATURES = ["x_sd", "y_sd", "z_sd"]
 ALL_FEATURES = ["x_mean", "y_mean", "z_mean", "x_sd", "y_sd", "z_sd"]
@@ -227,3 +228,28 @@ def index_by_frequency(df: DataFrame, col: str) -> DataFrame:
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
     w = Window.orderBy(F.desc("n_rows"), F.asc(col))
     return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+
+
+def largest_share_gap(live: DataFrame, reference: DataFrame, group: str) -> DataFrame:
+    """How far the ``live`` values of each ``group`` and ``feature`` have moved from ``reference``.
+
+    Returns ``group, feature, n, distance``; ``distance`` is the largest difference, over all numbers
+    ``v``, between the shares of live and of reference values up to ``v`` (the two-sample
+    Kolmogorov-Smirnov distance), NULL for a feature without reference values. Equal values are counted
+    first, then both running shares are taken over ranges of values, so a large group stays spread out.
+    The shares can only be furthest apart at a live value or just before one.
+    """
+    # Ranges of 1/64 keep the scans parallel; any monotone function of the value would do.
+    span = F.floor(F.col("value") * 64)
+    counted = live.groupBy(group, "feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+    known = reference.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_m"))
+    points = known.unionByName(counted.select("feature", "value", F.lit(0).cast("long").alias("_m"))) \
+        .groupBy("feature", "value").agg(F.sum("_m").alias("_m")).withColumn("_span", span)
+    points = running_total(points, ["feature"], ["value"], "_span", "_m", "_m_upto").drop("_span")
+    both = running_total(counted.join(points, ["feature", "value"]).withColumn("_span", span),
+                         [group, "feature"], ["value"], "_span", "_n", "_n_upto")
+    sizes = counted.groupBy(group, "feature").agg(F.sum("_n").alias("n")) \
+        .join(known.groupBy("feature").agg(F.sum("_m").alias("_known")), "feature", "left")
+    upto = F.abs(F.col("_n_upto") / F.col("n") - F.col("_m_upto") / F.col("_known"))
+    before = F.abs((F.col("_n_upto") - F.col("_n")) / F.col("n") - (F.col("_m_upto") - F.col("_m")) / F.col("_known"))
+    return both.join(sizes, [group, "feature"]).groupBy(group, "feature", "n").agg(F.max(F.greatest(upto, before)).alias("distance"))

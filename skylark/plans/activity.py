@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.operators import activity as ops
-from skylark.operators import sensors
-from skylark.sources.tables import read_table
-from skylark.streaming.windows import predict_windows
+from skylark.operators import ml, sensors
+from skylark.plans.models import train_models
+from skylark.session import job_dir
+from skylark.sources.tables import read_table, stream_table
+from skylark.streaming import arrivals
+from skylark.streaming.windows import predict_windows, start_quarantine
 
 
 def predicted_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,11 +33,26 @@ def device_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrival_window_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Activity per 5-second arrival window over all devices, with its ``time, activity`` line."""
+    """Activity per 5-second arrival window over all devices, with its ``time, activity`` line, from the
+    feed read as a stream. Every message counts, retries included."""
+    out = job_dir(spark, "arrival_window_activity")
     model = ops.fit_activity_model(read_table(spark, base_dir, "motion_features"))
-    readings = sensors.good_readings(read_table(spark, base_dir, "sensor_feed"))
-    windows = ops.arrival_windows(readings)
-    scored = model.transform(windows)
+    models = {"activity": ml.save_model(model, out + "/model")}
+    arrivals.start(stream_table(spark, base_dir, "sensor_feed"), models, out, out + "/checkpoint").awaitTermination()
     local = F.date_format(F.col("last_ts") + F.expr("INTERVAL 7 HOURS"), "yyyy-MM-dd HH:mm:ss")
-    return scored.select("window_start", "n", "last_ts", F.col("predicted_activity").alias("activity"),
-                         F.concat(local, F.lit(", "), F.col("predicted_activity")).alias("line"))
+    return arrivals.read_windows(spark, out, list(models)) \
+        .select("window_start", "n", "last_ts", "activity", F.concat(local, F.lit(", "), F.col("activity")).alias("line"))
+
+
+def live_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the three activity models make of each 5-second arrival window, and whether they agree.
+
+    Bad messages are set aside in a table of their own.
+    """
+    out = job_dir(spark, "live_model_comparison")
+    models = train_models(spark, base_dir, out + "/models")
+    bad = start_quarantine(stream_table(spark, base_dir, "sensor_feed"), out + "/quarantine", out + "/checkpoint/quarantine")
+    arrivals.start(stream_table(spark, base_dir, "sensor_feed"), models, out, out + "/checkpoint/windows").awaitTermination()
+    bad.awaitTermination()
+    tree, forest, logistic = (F.col(name) for name in ml.MODEL_NAMES)
+    return arrivals.read_windows(spark, out, ml.MODEL_NAMES).withColumn("agree", (tree == forest) & (forest == logistic))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.operators import metrics
 from skylark.operators import ml
-from skylark.session import job_dir
+from skylark.session import cut_lineage, job_dir
 from skylark.sources.sinks import materialize
 from skylark.sources.tables import read_table
 
@@ -58,6 +59,19 @@ def train_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return _train_one(spark, base_dir, "logistic_regression")
 
 
+def train_models(spark: SparkSession, base_dir: str, path: str, seed: int = 42) -> dict[str, PipelineModel]:
+    """The three models fitted on the train split, saved below ``path`` and loaded back."""
+    train = cut_lineage(_split(spark, base_dir, seed).where("split = 'train'"))
+    return {kind: ml.save_model(ml.fit_classifier(train, kind, seed=seed, labelled=_labelled(spark, base_dir)), f"{path}/{kind}")
+            for kind in ml.MODEL_NAMES}
+
+
+def cross_validate_by_subject(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each model does on people it was not trained on, in five folds of whole subjects."""
+    rows = ml.usable_rows(_features(spark, base_dir)).where(F.col("subject").isNotNull())
+    return ml.cross_validate(rows, "subject", labelled=_labelled(spark, base_dir))
+
+
 def train_and_evaluate(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Three models on one cached split, saved, with per-class hold-out metrics written out."""
     out = job_dir(spark, "train_and_evaluate")

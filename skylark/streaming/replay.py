@@ -12,17 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators.scan import dense_numbering
+from skylark.sources.sinks import overwrite_partitions
 
 CHUNK_SCHEMA = T.StructType([T.StructField("offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
                              T.StructField("value", T.StringType()), T.StructField("chunk", T.LongType())])
 
 
 def write_chunks(spark: SparkSession, feed: DataFrame, path: str, rows: int = 1000,
-                 offsets_per_bucket: int = 1 << 20, base_mtime_ms: int = 1_000_000_000_000) -> None:
-    """Write the distinct non-NULL messages of ``feed`` as ordered chunk files below ``path``."""
-    messages = feed.dropDuplicates(["offset"]).where(F.col("value").isNotNull()).select("offset", "arrival_ts", "value")
+                 offsets_per_bucket: int = 1 << 20, base_mtime_ms: int = 1_000_000_000_000,
+                 keep_null: bool = False) -> None:
+    """Write the distinct messages of ``feed`` as ordered chunk files below ``path``, by default without NULL values."""
+    messages = feed.dropDuplicates(["offset"]).select("offset", "arrival_ts", "value")
+    if not keep_null:
+        messages = messages.where(F.col("value").isNotNull())
     numbers = dense_numbering(messages, "offset", F.floor(F.col("offset") / offsets_per_bucket), "number", start=0)
     chunked = messages.join(numbers, "offset").withColumn("chunk", F.floor(F.col("number") / rows).cast("long"))
     (chunked.repartition("chunk").sortWithinPartitions("chunk", "offset").drop("number")
@@ -47,3 +52,16 @@ def stream_chunks(spark: SparkSession, path: str) -> DataFrame:
 def chunk_summary(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_lines"), F.min("offset").alias("first_offset"),
                                        F.max("offset").alias("last_offset"))
+
+
+def start_delivery(chunks: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append the messages of a chunk stream to ``path`` with ``batch``, the micro-batch that brought them, from 1."""
+    def sink(messages: DataFrame, batch_id: int) -> None:
+        delivered = messages.select("offset", "arrival_ts", "value", F.lit(batch_id + 1).cast("long").alias("batch"))
+        overwrite_partitions(delivered, path, ["batch"])
+
+    return chunks.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("offset bigint, arrival_ts timestamp, value string, batch bigint").parquet(path)
