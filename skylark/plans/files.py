@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylark.session import job_dir
+from skylark.session import job_dir, table_path
 from skylark.sources import files, topics
-from skylark.sources.tables import MOTION_FEATURES, read_table, table_path
+from skylark.sources.tables import MOTION_FEATURES, read_table
 
 
 def publish_text_files(spark: SparkSession, base_dir: str) -> DataFrame:

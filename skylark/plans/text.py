@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skylark.functions.text import tokens
 from skylark.operators import text as ops
 from skylark.operators.scan import top_k
-from skylark.session import job_dir
+from skylark.operators.search import search
+from skylark.session import job_dir, table_path
 from skylark.sources.sinks import materialize
 from skylark.sources.tables import read_table
 
@@ -91,3 +92,9 @@ def approx_heavy_tokens(spark: SparkSession, base_dir: str, phi: float = 0.01) -
     stats = ops.term_stats(ops.term_frequency(ops.token_counts(messages, docs)))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     return stats.where(F.col("df") >= F.lit(phi) * n_docs).select("token", F.col("df").alias("est_df"))
+
+
+def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten stored documents most similar to each search passage by TF-IDF."""
+    table = lambda name: spark.read.parquet(table_path(base_dir, name))
+    return search(table("documents").select("doc_id", "text"), table("benchmark").select("item_id", "text"))

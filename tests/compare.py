@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["text_feed", "sensor_feed", "recording_lines", "motion_features", "holdout_scores",
-          "game_events", "object_positions", "score_feed", "score_history", "documents"]
+          "game_events", "object_positions", "score_feed", "score_history", "documents", "benchmark"]
 
 
 def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from skylark.functions.text import tokens
 from skylark.operators import text as ops
+from skylark.operators.search import search
 from skylark.plans import text as plans
 from skylark.plans._sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
@@ -67,3 +70,17 @@ def test_duplicate_offsets_count_once_and_tf_sums_to_one(spark):
     sums = {r.doc_id: r.s for r in tf.groupBy("doc_id").agg(F.sum("tf").alias("s")).collect()}
     assert sums == {1: pytest.approx(1.0), 2: pytest.approx(1.0)}
     assert tf.where("doc_id = 1").count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_search_matches_reference_sql(spark, sf_small, folder):
+    base = os.path.join(os.path.dirname(sf_small), folder)
+    assert_same_rows(plans.search_documents(spark, base), duckdb_result(reference_sql("search_documents"), base))
+
+
+def test_search_of_odd_texts(spark):
+    docs = [(1, "red fox"), (2, "red  fox"), (3, "blue fox"), (4, None), (5, ""), (6, "fox")]
+    asked = [(1, "fox red"), (2, "green"), (3, None), (4, " "), (5, "blue green")]
+    found = search(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string"), k=2)
+    rows = sorted((r.item_id, r["rank"], r.doc_id) for r in found.collect())
+    assert rows == [(1, 1, 1), (1, 2, 2), (5, 1, 3)]
