@@ -22,9 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_duplicates.join_similar(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by their place in the files that ``docs``
+    is read from. Rows without an id come last in their group.
+    """
+    row = F.struct(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("id"), F.xxhash64("_metadata.file_path").alias("file"),
+                   F.col("_metadata.row_index").alias("at"))
+    rows = docs.withColumn("_row", row)
+    classes = near_duplicates.join_similar(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +43,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the source weights ask for: not at all, once or twice."""
-    mixed = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).where("repeats > 0").select(F.col("doc_id").alias("_taken"), "repeats").distinct()
-    repeated = docs.join(mixed, F.col("doc_id") == F.col("_taken"))
+    """Take each document as often as the source weights ask for: not at all, once or twice.
+
+    The mix decides by source and id, so both lead back to the rows. The text stands in for a missing id.
+    """
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    mixed = mixing.mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), jobs.SOURCE_WEIGHTS).where("repeats > 0") \
+        .select(F.col("doc_id").alias("_taken"), F.col("source").alias("_of"), "repeats").distinct()
+    repeated = keyed.join(mixed, (F.col("_key") == F.col("_taken")) & F.col("source").eqNullSafe(F.col("_of")))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
 
 

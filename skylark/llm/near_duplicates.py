@@ -172,10 +172,12 @@ def join_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     smallest ``doc_id`` among all documents connected by links; ``n_links`` counts the different texts
     a document is similar to, and ``n_copies`` the rows with its very shingles. Words are split at
     ASCII white space and compared as they are. A text of fewer than five words is one shingle; a
-    NULL, empty or blank text is similar to nothing and a class of its own. Other columns are ignored.
+    NULL, empty or blank text is similar to nothing and a class of its own. ``doc_id`` may have any type
+    that can be ordered, also a struct. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    sketches = cut_lineage(texts.mapInArrow(_sketch, "doc_id bigint, text_hash bigint, node binary, signature binary"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    sketches = cut_lineage(texts.mapInArrow(_sketch, f"doc_id {id_type}, text_hash bigint, node binary, signature binary"))
     by_text = sketches.where("node IS NOT NULL").groupBy("node", "text_hash") \
         .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"), F.first("signature").alias("signature"))
     nodes = cut_lineage(by_text.groupBy("node").agg(
