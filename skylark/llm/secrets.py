@@ -53,6 +53,13 @@ class Kind(NamedTuple):
     check: Callable[[re.Match], bool]
 
 
+# A key may stand in a string, as in JSON, where line breaks and slashes are written with backslashes.
+# An encrypted key has header lines before its base64 text.
+_BREAK = r"(?:\s|\\+[rn])"
+PRIVATE_KEY = re.compile(
+    rf"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----{_BREAK}*+(?:[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+{_BREAK}++)*+"
+    r"(?:[A-Za-z0-9+/=\s]|\\+[rnt/])++-----END \1-----")
+
 # In the order in which spans with one start are listed.
 KINDS = (
     Kind("assign", ("password", "passwd", "secret", "token", "api_key", "apikey"),
@@ -64,8 +71,7 @@ KINDS = (
          crc_suffix_holds),
     Kind("npm", ("npm_",), re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), crc_suffix_holds),
     Kind("jwt", ("eyj",), re.compile(r"(eyJ[\w-]+)\.[\w-]+\.[\w-]+", re.ASCII), jwt_header_holds),
-    Kind("private_key", ("-----begin ",),
-         re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----"), lambda m: True),
+    Kind("private_key", ("-----begin ",), PRIVATE_KEY, lambda m: True),
 )
 
 
