@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEGMENT_BYTES = 256 << 10
+# Ordinary long pages exceed this, so no record grows with its page.
+SEGMENT_BYTES = 8 << 10
 CHUNK_BYTES = 16 << 10
 # Uncompressed size of an archive file. A reader holds one whole file at a time.
 ARCHIVE_BYTES = 8 << 20

@@ -135,6 +135,12 @@ def test_archives_give_the_pages_back(spark, scratch_dir):
     assert sorted([(*r[:5], None if r.payload is None else bytes(r.payload), r.intact) for r in got], key=key) == sorted(expected, key=key)
 
 
+def test_long_pages_are_segmented_by_default():
+    records = warc.page_records(1, "u", b"z" * 20_000, 1, "2024-03-01T00:00:00Z")
+    kinds = [next(warc.read_records(r))[0]["warc-type"] for r in records]
+    assert kinds == ["response", "continuation", "continuation"]
+
+
 def test_a_missing_segment_is_reported():
     records = warc.page_records(1, "u", b"z" * 5000, 1, "2024-03-01T00:00:00Z", segment_bytes=1000)
     parsed = [next(warc.read_records(r)) for r in records]
