@@ -12,7 +12,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import bpe, mixing, near_duplicates, neighbours, quality, secrets, sharding, toxicity, warc
+from skylark.llm import (bpe, divergence, hard_negatives, mixing, near_duplicates, neighbours, personal_data, quality, secrets, sharding, toxicity,
+                         warc)
 from skylark.llm.batches import read_corpus
 from skylark.session import job_dir
 
@@ -20,6 +21,7 @@ SOURCE_WEIGHTS = [3, 1, 2]
 SHARDS = 24
 TOXIC_FROM = 0.3
 BASE_KINDS = ("assign", "access", "hex")
+CONTACT_KINDS = ("email", "ip", "card", "phone")
 
 
 def word_tokenizer() -> str:
@@ -56,13 +58,33 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def _listed_spans(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Number of spans of each of ``kinds``, a digest of these, and all spans as ``kind:start:end``."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *chosen: F.filter(spans, lambda s: s["kind"].isin(*chosen))
+    counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"), listed(F.col(spans)).alias("spans"))
+
+
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end``."""
-    found = secrets.scan(read_corpus(spark, sf_dir, "documents").select("doc_id", "text"))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
-    counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return _listed_spans(secrets.scan(read_corpus(spark, sf_dir, "documents").select("doc_id", "text")), "secrets", BASE_KINDS)
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end``."""
+    found = personal_data.find_personal_data(read_corpus(spark, sf_dir, "documents").select("doc_id", "text"))
+    return _listed_spans(found, "personal_data", CONTACT_KINDS)
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each of them favours."""
+    return divergence.audit_sources(read_corpus(spark, sf_dir, "documents"))
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector of a labelled table of embeddings."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % 100 == 0)
 
 
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
