@@ -14,14 +14,13 @@ from typing import NamedTuple
 import numpy as np
 
 FAN_OUT = 16
-LEAF = 256
+LEAF = 1024
 # Rounding of the bounds, as a part of the largest possible score. Scores themselves are exact.
 SLACK = 1e-6
 
 
-def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers; beyond what a double holds they are worked out in whole numbers of any length."""
-    bound = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query))
+def exact_products(vectors: np.ndarray, query: np.ndarray, bound: float) -> np.ndarray:
+    """Inner products of whole numbers, none above ``bound``; beyond what a double holds they are worked out in whole numbers of any length."""
     if bound < 2 ** 53:
         return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query.tolist()]
@@ -45,7 +44,7 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray):
         lengths = np.sqrt((vectors ** 2).sum(axis=1))
-        self.length = lengths.max(initial=0.0)
+        self.length, self.component = lengths.max(initial=0.0), np.abs(vectors).max(initial=0)
         lifted = np.column_stack((vectors, np.sqrt(np.maximum(self.length ** 2 - lengths ** 2, 0)))) / (self.length or 1.0)
         order = np.arange(len(vectors))
         self.nodes = [Node(True, (0, len(vectors)))]
@@ -92,6 +91,7 @@ class CoverTree:
         need = low.copy()  # a score below it changes nothing in that window
         best = [(np.array([], dtype=np.int64), np.array([], dtype=np.int64)) for _ in windows]
         largest = float(np.sqrt(query @ query)) * self.length
+        bound = float(np.abs(query).sum()) * self.component
         heap = [(-np.inf, -np.inf, 0)]
         while heap and len(self.ids):
             upper, lower, at = heapq.heappop(heap)
@@ -108,8 +108,13 @@ class CoverTree:
                     heapq.heappush(heap, node)
                 continue
             fits = ((self.labels[begin:end] == label) == same_label) & (self.ids[begin:end] != own_id)
-            scores, ids = exact_products(self.vectors[begin:end][fits], query), self.ids[begin:end][fits]
+            scores, ids = exact_products(self.vectors[begin:end], query, bound)[fits], self.ids[begin:end][fits]
+            if not len(scores):
+                continue
+            highest = scores.max()
             for w, wanted in enumerate(windows):
+                if highest < need[w]:
+                    continue
                 inside = (scores >= max(wanted.low, need[w])) & (scores <= wanted.high)
                 if inside.any():
                     all_ids, all_scores = np.concatenate((best[w][0], ids[inside])), np.concatenate((best[w][1], scores[inside]))

@@ -186,7 +186,7 @@ def test_the_cover_tree_skips_most_vectors(monkeypatch):
     tree = cover_tree.CoverTree(vectors, np.arange(3000), np.zeros(3000, dtype=int))
     read = []
     exact = cover_tree.exact_products
-    monkeypatch.setattr(cover_tree, "exact_products", lambda v, q: (read.append(len(v)), exact(v, q))[1])
+    monkeypatch.setattr(cover_tree, "exact_products", lambda v, *rest: (read.append(len(v)), exact(v, *rest))[1])
     (ids, scores), = tree.search(vectors[7], 7, 0, True, [cover_tree.Wanted(-2 ** 63, 2 ** 63 - 1)], 5)
     expected = sorted(((-int(vectors[i] @ vectors[7]), i) for i in range(3000) if i != 7))[:5]
     assert list(zip((-scores).tolist(), ids.tolist())) == expected
