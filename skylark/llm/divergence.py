@@ -28,6 +28,8 @@ STEP = 1000
 BUFFER_BYTES = 16 << 20
 ROWS_PER_TILE = 200_000
 CELLS_AT_ONCE = 1 << 22
+# One language may have most of the counts; they meet its totals in so many parts.
+SALTS = 512
 
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 FINDINGS = "lang string, source string, part string, item string, value bigint"
@@ -140,7 +142,8 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     nothing = F.lit(None)
     heads = sources.join(langs, "lang").select("lang", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_tiles") - 1)).alias("tile"), "source",
                                                nothing.cast("string").alias("term"), nothing.cast("bigint").alias("n"), "total", "vocabulary")
-    rows = kept.where(has_term).join(langs, "lang").select("lang", F.pmod(F.xxhash64("term"), F.col("_tiles")).alias("tile"), "source", "term", "n",
+    salted = langs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = kept.where(has_term).withColumn("_salt", F.pmod(F.hash("term"), F.lit(SALTS))).join(salted, ["lang", "_salt"]).select("lang", F.pmod(F.xxhash64("term"), F.col("_tiles")).alias("tile"), "source", "term", "n",
                                                            nothing.cast("bigint").alias("total"), nothing.cast("bigint").alias("vocabulary"))
     found = heads.unionByName(rows).groupBy("lang", "tile").applyInArrow(_compare_tile, FINDINGS) \
         .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
