@@ -46,18 +46,22 @@ def jwt_header_holds(match: re.Match) -> bool:
 
 
 class Kind(NamedTuple):
-    """One kind of credential: lower-case keywords, the expression from there on, and a final check."""
+    """One kind of credential: lower-case keywords, the expression from there on, and a final check.
+
+    If the expression fails after ``run``, it also fails from every later keyword inside that run.
+    """
     name: str
     keywords: tuple[str, ...]
     pattern: re.Pattern
     check: Callable[[re.Match], bool]
+    run: re.Pattern | None = None
 
 
 # A key may stand in a string, as in JSON, where line breaks and slashes are written with backslashes.
-# An encrypted key has header lines before its base64 text.
+# An encrypted key has header lines before its base64 text; none of them holds the mark of another key.
 _BREAK = r"(?:\s|\\+[rn])"
 PRIVATE_KEY = re.compile(
-    rf"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----{_BREAK}*+(?:[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+{_BREAK}++)*+"
+    rf"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----{_BREAK}*+(?:[A-Za-z][A-Za-z0-9-]*+:(?:(?!-----)[^\r\n\\])*+{_BREAK}++)*+"
     r"(?:[A-Za-z0-9+/=\s]|\\+[rnt/])++-----END \1-----")
 
 # In the order in which spans with one start are listed.
@@ -70,7 +74,7 @@ KINDS = (
     Kind("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"gh[pousr]_([A-Za-z0-9]{36})(?![A-Za-z0-9])"),
          crc_suffix_holds),
     Kind("npm", ("npm_",), re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), crc_suffix_holds),
-    Kind("jwt", ("eyj",), re.compile(r"(eyJ[\w-]+)\.[\w-]+\.[\w-]+", re.ASCII), jwt_header_holds),
+    Kind("jwt", ("eyj",), re.compile(r"(eyJ[\w-]+)\.[\w-]+\.[\w-]+", re.ASCII), jwt_header_holds, re.compile(r"eyJ[\w-]*+", re.ASCII)),
     Kind("private_key", ("-----begin ",), PRIVATE_KEY, lambda m: True),
 )
 
@@ -94,10 +98,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
     hits = sorted((last - size + 1, rank) for last, (rank, size) in _keywords().iter(lower))
     for start, rank in hits:
         kind = KINDS[rank]
-        if start >= free[rank] and (match := kind.pattern.match(plain, start)):
+        if start < free[rank]:
+            continue
+        if match := kind.pattern.match(plain, start):
             free[rank] = match.end()
             if kind.check(match):
                 found.append((start, rank, kind.name, match.end()))
+        elif kind.run and (run := kind.run.match(plain, start)):
+            free[rank] = run.end()
     for rank, kind in enumerate(KINDS):
         if not kind.keywords:
             found += [(m.start(), rank, kind.name, m.end()) for m in kind.pattern.finditer(plain)]
