@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 from skylark.functions.stats import utc_day
 from skylark.operators import telemetry
 from skylark.session import job_dir
-from skylark.sources import score_table
+from skylark.sources import message_log, score_table
 from skylark.sources.landing import read_landed
 from skylark.sources.sinks import overwrite_partitions
 from skylark.sources.tables import GAME_EVENTS, SCHEMAS, read_table, stream_table
 from skylark.streaming.landing import land_stream
-from skylark.streaming.replay import chunk_summary, read_chunks, write_chunks
+from skylark.streaming.replay import chunk_summary
 
 LANDED_TEXT = T.StructType([*SCHEMAS["text_feed"].fields, T.StructField("doc_second", T.TimestampType())])
 
@@ -73,10 +73,10 @@ def archive_raw_sensor_messages(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def replay_text_feed(spark: SparkSession, base_dir: str, rows: int = 1000) -> DataFrame:
-    """The text feed written as ordered 1,000-line stream chunks; one summary row per chunk."""
-    path = job_dir(spark, "replay_text_feed") + "/chunks"
-    write_chunks(spark, read_table(spark, base_dir, "text_feed"), path, rows=rows)
-    return chunk_summary(read_chunks(spark, path))
+    """The text feed as an ordered message log that streams in chunks of 1,000 lines; one summary row per chunk."""
+    path = job_dir(spark, "replay_text_feed") + "/log"
+    message_log.append(spark, read_table(spark, base_dir, "text_feed"), path)
+    return chunk_summary(message_log.read(spark, path), rows)
 
 
 def _score_db(spark: SparkSession, name: str) -> str:

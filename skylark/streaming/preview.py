@@ -15,16 +15,18 @@ def start_console(stream: DataFrame, n: int = 10) -> StreamingQuery:
 
 
 def start_preview(stream: DataFrame, path: str, checkpoint: str, order: list[Column], n: int = 10,
-                  available_now: bool = True) -> StreamingQuery:
-    """Keep the first ``n`` rows (by ``order``) of each micro-batch in a table partitioned by batch."""
+                  every: str | None = None) -> StreamingQuery:
+    """Keep the first ``n`` rows (by ``order``) of each micro-batch in a table partitioned by batch.
+
+    Runs over what is there now, or on and on ``every`` so often.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         head = batch.orderBy(*order).limit(n)  # a top-n per batch, not a full sort
         ranked = head.withColumn("row", F.row_number().over(Window.orderBy(*order)))
         overwrite_partitions(ranked.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def read_preview(spark: SparkSession, path: str) -> DataFrame:

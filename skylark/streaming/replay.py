@@ -1,67 +1,31 @@
-"""Replay a stored feed as a stream of fixed-size chunks, in order.
-
-Messages are numbered densely by offset (per offset range, offset by earlier
-ranges, so no task sees the whole feed), cut into chunks of ``rows`` lines and
-written one Parquet file per chunk. File modification times are then set in
-chunk order, so a file-stream reader with ``maxFilesPerTrigger=1`` receives one
-chunk per micro-batch, oldest first. Only file metadata passes the driver.
-"""
+"""Replay a topic from its message log: a fixed number of messages per micro-batch, in order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skylark.operators.scan import dense_numbering
 from skylark.sources.sinks import overwrite_partitions
 
-CHUNK_SCHEMA = T.StructType([T.StructField("offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-                             T.StructField("value", T.StringType()), T.StructField("chunk", T.LongType())])
-
-
-def write_chunks(spark: SparkSession, feed: DataFrame, path: str, rows: int = 1000,
-                 offsets_per_bucket: int = 1 << 20, base_mtime_ms: int = 1_000_000_000_000,
-                 keep_null: bool = False) -> None:
-    """Write the distinct messages of ``feed`` as ordered chunk files below ``path``, by default without NULL values."""
-    messages = feed.dropDuplicates(["offset"]).select("offset", "arrival_ts", "value")
-    if not keep_null:
-        messages = messages.where(F.col("value").isNotNull())
-    numbers = dense_numbering(messages, "offset", F.floor(F.col("offset") / offsets_per_bucket), "number", start=0)
-    chunked = messages.join(numbers, "offset").withColumn("chunk", F.floor(F.col("number") / rows).cast("long"))
-    (chunked.repartition("chunk").sortWithinPartitions("chunk", "offset").drop("number")
-     .write.partitionBy("chunk").parquet(path))
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/chunk=*/*.parquet")):
-        chunk = int(status.getPath().getParent().getName().split("=", 1)[1])
-        fs.setTimes(status.getPath(), base_mtime_ms + chunk * 1000, -1)
-
-
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CHUNK_SCHEMA).parquet(path)
-
+# Trigger of a replay: the next micro-batch starts as soon as the last one is done.
+AT_ONCE = "0 seconds"
 
-def stream_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The chunks as a stream, one chunk per micro-batch in chunk order."""
-    return spark.readStream.schema(CHUNK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
 
-
-def chunk_summary(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_lines"), F.min("offset").alias("first_offset"),
-                                       F.max("offset").alias("last_offset"))
-
-
-def start_delivery(chunks: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append the messages of a chunk stream to ``path`` with ``batch``, the micro-batch that brought them, from 1."""
-    def sink(messages: DataFrame, batch_id: int) -> None:
-        delivered = messages.select("offset", "arrival_ts", "value", F.lit(batch_id + 1).cast("long").alias("batch"))
+def start_delivery(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append the messages of a log stream to ``path`` with ``batch``, the micro-batch that brought them, from 1."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        delivered = batch.select("offset", "arrival_ts", "value", F.lit(batch_id + 1).cast("long").alias("batch"))
         overwrite_partitions(delivered, path, ["batch"])
 
-    return chunks.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(processingTime=AT_ONCE).start()
 
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("offset bigint, arrival_ts timestamp, value string, batch bigint").parquet(path)
+
+
+def chunk_summary(log: DataFrame, rows: int) -> DataFrame:
+    """What each micro-batch of ``rows`` messages holds."""
+    return log.groupBy(F.floor(F.col("position") / rows).cast("long").alias("chunk")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))

@@ -91,12 +91,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: P
 
 
 def start(spark: SparkSession, lines: DataFrame, store: PostingsStore, checkpoint: str,
-          documents: str = "second", available_now: bool = True) -> StreamingQuery:
-    """Run the store over a stream of ``offset, arrival_ts, value`` rows."""
+          documents: str = "second", every: str | None = None) -> StreamingQuery:
+    """Run the store over a stream of ``offset, arrival_ts, value`` rows: over what is there now, or on and on ``every`` so often."""
     writer = lines.select("offset", "arrival_ts", "value").writeStream \
         .foreachBatch(lambda df, number: process_batch(spark, df, number, store, documents)) \
         .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def current_tfidf(spark: SparkSession, store: PostingsStore, idf: str = "last_seen") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skylark.operators import ml, profiling, sensors
 from skylark.plans import activity, models, sensors as sensor_jobs, streams
+from skylark.sources import message_log
 from skylark.sources.tables import SENSOR_FEED, TEXT_FEED, read_table
 from skylark.streaming import arrivals, replay
 
@@ -111,9 +112,10 @@ def test_live_feature_drift_equals_brute_force(spark, odd_dir):
 
 def test_topic_is_delivered_in_offset_order_across_a_restart(spark, odd_dir, scratch_dir):
     feed = read_table(spark, odd_dir, "text_feed")
-    replay.write_chunks(spark, feed.repartition(5, F.rand(3)), scratch_dir + "/chunks", rows=700, keep_null=True)
-    for _ in range(2):
-        replay.start_delivery(replay.stream_chunks(spark, scratch_dir + "/chunks"), scratch_dir + "/out", scratch_dir + "/checkpoint").awaitTermination()
+    for part in (feed.where("offset < 900"), feed):
+        message_log.append(spark, part.repartition(5, F.rand(3)), scratch_dir + "/log", keep_null=True)
+        for _ in range(2):
+            message_log.run_to_end(replay.start_delivery(message_log.stream(spark, scratch_dir + "/log", 700), scratch_dir + "/out", scratch_dir + "/checkpoint"))
     got = replay.read_delivered(spark, scratch_dir + "/out")
     assert got.drop("batch").exceptAll(feed.distinct()).count() == 0 and got.count() == feed.select("offset").distinct().count()
     ranges = got.groupBy("batch").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).orderBy("batch").collect()

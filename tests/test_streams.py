@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from skylark.operators import text as text_ops
 from skylark.plans import streams
 from skylark.plans._sql import reference_sql
+from skylark.sources import message_log
 from skylark.sources.tables import SCHEMAS
 from skylark.streaming import tfidf as tfidf_stream
-from skylark.streaming.replay import stream_chunks, write_chunks
+from skylark.streaming.replay import AT_ONCE
 from tests.compare import assert_same_rows, duckdb_result
 
 
@@ -18,20 +19,20 @@ def test_streaming_tfidf_equals_batch_table(spark, sf_small):
 
 def test_streaming_tfidf_across_batches_restart_and_replay(spark, sf_small, scratch_dir):
     feed = spark.read.schema(SCHEMAS["text_feed"]).parquet(f"{sf_small}/text_feed.parquet")
-    # Small chunks so documents straddle micro-batches; duplicated offsets stay in the input.
-    write_chunks(spark, feed.where("offset < 1500"), scratch_dir + "/chunks", rows=400)
+    # Small micro-batches, so that documents straddle them.
+    message_log.append(spark, feed.where("offset < 1500"), scratch_dir + "/log")
     store = tfidf_stream.PostingsStore(scratch_dir + "/store")
     ck = scratch_dir + "/ck"
-    first = stream_chunks(spark, scratch_dir + "/chunks")
-    q = tfidf_stream.start(spark, first, store, ck, available_now=True)
-    q.awaitTermination()
+    run = lambda: message_log.run_to_end(
+        tfidf_stream.start(spark, message_log.stream(spark, scratch_dir + "/log", 400), store, ck, every=AT_ONCE))
+    run()
     # Replay batch 1 by hand: it rewrites the same partitions.
     batches = sorted(r.batch_id for r in store.read(spark, "documents").select("batch_id").distinct().collect())
     assert len(batches) >= 3
-    chunk1 = spark.read.parquet(scratch_dir + "/chunks").where("chunk = 1").drop("chunk")
+    chunk1 = message_log.read(spark, scratch_dir + "/log").where("position >= 400 AND position < 800")
     tfidf_stream.process_batch(spark, chunk1, batches[1], store)
     # Restart from the checkpoint: nothing new to do.
-    tfidf_stream.start(spark, stream_chunks(spark, scratch_dir + "/chunks"), store, ck).awaitTermination()
+    run()
     expected = text_ops.tfidf(feed.where("offset < 1500"))
     got = tfidf_stream.current_tfidf(spark, store)
     diff = got.select("doc_id", "token", F.round("tfidf", 9).alias("w")).exceptAll(
