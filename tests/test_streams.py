@@ -168,7 +168,7 @@ def test_session_stream_with_late_rows_and_restart(spark, sf_small, scratch_dir)
 
     def run():
         src = stream_table(spark, live, "game_events", 1).unionByName(sessions.control_stream(spark, control))
-        sessions.start_session_features(sessions.released_games(src), scratch_dir + "/features",
+        sessions.start_session_features(sessions.released_events(src), scratch_dir + "/features", scratch_dir + "/games",
                                         scratch_dir + "/ck").awaitTermination()
     for p in paths[:2]:
         shutil.copy2(p, live)
