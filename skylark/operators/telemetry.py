@@ -77,7 +77,8 @@ def games(game_events: DataFrame) -> DataFrame:
         F.max(F.col("kind") == "death").alias("finished"))
 
 
-def _points() -> F.Column:
+def event_points() -> F.Column:
+    """Points that an event adds to the score of its game."""
     return F.when(F.col("kind").isin("kill", "coin"), F.coalesce(F.col("points"), F.lit(0))).otherwise(F.lit(0))
 
 
@@ -88,7 +89,7 @@ def counters(game_events: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "coin").alias("coins"),
         F.count_if(F.col("kind") == "kill").alias("kills"),
         F.count_if(F.col("kind") == "shot").alias("shots"),
-        F.sum(_points()).alias("points"),
+        F.sum(event_points()).alias("points"),
         F.min_by("ts", first).alias("start_ts"),
         F.max(F.when(F.col("kind") == "death", F.col("ts"))).alias("end_ts"),
         F.max(F.col("kind") == "death").alias("finished"))
@@ -160,7 +161,7 @@ def session_features(game_events: DataFrame) -> DataFrame:
 def running_score(game_events: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """Cumulative kill and coin points after each event of every game."""
     ev = game_events.withColumn("_bucket", F.floor(F.col("client_seq") / F.lit(seq_bucket)))
-    scored = running_total(ev, ["player", "game_no"], ORDER, "_bucket", _points(), "score")
+    scored = running_total(ev, ["player", "game_no"], ORDER, "_bucket", event_points(), "score")
     return scored.select("player", "game_no", "client_seq", "kind", "ts", "event_id",
                          F.col("score").cast("bigint").alias("score"))
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from skylark.operators import telemetry
 from skylark.sources.state_log import StateLog
 from skylark.sources.tables import GAME_EVENTS
-from skylark.streaming import sessions, settled
+from skylark.streaming import score_messages, sessions, settled
 
 NOON = dt.datetime(2024, 3, 1, 12)
 
@@ -107,3 +107,25 @@ def test_events_wait_until_nothing_earlier_can_come(spark, scratch_dir):
             .option("checkpointLocation", scratch_dir + "/checkpoint").trigger(availableNow=True).start().awaitTermination()
     # The kill received after more than three hours is left out; nothing is given out before the third file.
     assert [ids for _, ids in got if ids] == [[1, 2, 4]] and all(number >= 2 for number, ids in got if ids)
+
+
+def test_scores_equal_the_batch_with_late_events_and_games_over_hours(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(score_messages, "StateLog", lambda *args: StateLog(*args, snapshot_every=3))
+    # An event every eight minutes: games last for hours, and a late one changes what later hours start with.
+    rows = [(i, player, seq, NOON + dt.timedelta(minutes=8 * i), *rest) for i, player, seq, _, *rest in random_events(150, 3)]
+    parts = [rows[:1], [r for r in rows[1:100] if r[0] % 5], rows[100:], [r for r in rows[:100] if r[0] % 10 == 5], [r for r in rows if r[0] % 10 == 0], rows[3:9]]
+    read = []
+    stored = score_messages._of_hours
+    monkeypatch.setattr(score_messages, "_of_hours", lambda *args: (read.append(args[2].count()), stored(*args))[1])
+    for number, part in enumerate(parts):
+        for _ in range(2 if number == 3 else 1):
+            score_messages.publish_batch(spark, spark.createDataFrame(part, GAME_EVENTS), number, scratch_dir)
+        events = spark.createDataFrame([r for p in parts[:number + 1] for r in p], GAME_EVENTS)
+        updates = telemetry.score_updates(telemetry.running_score(telemetry.assign_games(events)))
+        expected = sorted((r.player, r.client_seq, f"{r.player}: {r.score}") for r in updates.collect())
+        assert sorted((r.player, r.client_seq, r.value) for r in score_messages.current_messages(spark, scratch_dir).collect()) == expected
+    # The last batch repeats six events: it reads their hours only, and publishes nothing.
+    assert read[-1] <= 6
+    assert score_messages.read_topic(spark, scratch_dir).where(f"batch_id = {len(parts) - 1}").count() == 0
+    sent = score_messages.read_topic(spark, scratch_dir)
+    assert sent.count() == sent.dropDuplicates(["player", "client_seq", "value", "batch_id"]).count()
