@@ -13,7 +13,7 @@ test runs. The equi-join keys spread a crowded frame over cells.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALLEST_SIZE = 1e-9
@@ -56,3 +56,78 @@ def proximity_hits(positions: DataFrame, divisor: float = 5.0, bullet_kind: str
     return (pairs.withColumn("distance", distance)
             .where(F.col("distance") < limit)
             .select("session_id", "frame", "bullet_id", "object_id", "kind", "distance"))
+
+
+# Most steps of a path; an object that moves further walks a coarser grid.
+MOST_STEPS = 64
+
+
+def _corner(prefix: str = "") -> list[Column]:
+    return [(F.col(f"{prefix}x") + F.col(f"{prefix}width")), (F.col(f"{prefix}y") + F.col(f"{prefix}height"))]
+
+
+def moves(positions: DataFrame) -> DataFrame:
+    """Each object's way from one frame of its session to the next one, where it is in both.
+
+    ``ax, ay`` is its corner at the start, ``vx, vy`` how far it moves, and ``later`` its kind, size and corner
+    in the next frame.
+    """
+    objs = positions.distinct()
+    following = objs.select("session_id", "frame").distinct() \
+        .withColumn("next_frame", F.lead("frame").over(Window.partitionBy("session_id").orderBy("frame"))).where("next_frame IS NOT NULL")
+    cx, cy = _corner()
+    ends = objs.select("session_id", F.col("frame").alias("next_frame"), "object_id",
+                       F.struct("kind", (F.col("width") + F.col("height")).alias("size"), cx.alias("x"), cy.alias("y")).alias("later"))
+    return objs.join(following, ["session_id", "frame"]).join(ends, ["session_id", "next_frame", "object_id"]).select(
+        "session_id", "frame", "next_frame", "object_id", "kind", (F.col("width") + F.col("height")).alias("size"), cx.alias("ax"), cy.alias("ay"),
+        (F.col("later.x") - cx).alias("vx"), (F.col("later.y") - cy).alias("vy"), "later")
+
+
+def hits_between_frames(positions: DataFrame, divisor: float = 5.0, bullet_kind: str = "bullet") -> DataFrame:
+    """Bullets and objects that come closer than the limit at any moment between two successive frames.
+
+    Both move in a straight line at steady speed. Each walks the cells along its own way, on grids by size as in
+    :func:`proximity_hits` with cells twice as wide; two that hit have a step in neighbouring cells. Returns
+    ``session_id, frame, next_frame, bullet_id, object_id, kind, distance, seen``: the smallest distance on the
+    way, and whether the pair is also a hit in one of the two frames themselves.
+    """
+    way = moves(positions)
+    length = F.sqrt(F.col("vx") ** 2 + F.col("vy") ** 2)
+    way = way.withColumn("_length", length) \
+        .withColumn("level", F.floor(F.log2(F.greatest("size", F.col("_length") * divisor / MOST_STEPS, F.lit(SMALLEST_SIZE)))) + 1)
+    bullets, others = way.where(F.col("kind") == bullet_kind), way.where(F.col("kind") != bullet_kind)
+
+    def steps(side: DataFrame, opposite: DataFrame, by_bullet: bool) -> DataFrame:
+        """The cells of a side's ways: on its own grid, and on those of larger objects opposite."""
+        larger = (lambda g: g > F.col("level")) if by_bullet else (lambda g: g >= F.col("level"))
+        own = F.array(F.struct(F.lit(by_bullet).alias("by_bullet"), F.col("level").alias("grid")))
+        above = F.transform(F.filter("_levels", larger), lambda g: F.struct(F.lit(not by_bullet).alias("by_bullet"), g.alias("grid")))
+        cell = F.pow(F.lit(2.0), F.col("grid") + 2) / divisor
+        n = F.ceil(2 * F.col("_length") / cell)
+        at = lambda c: F.floor((F.col(f"a{c}") + F.col(f"v{c}") * F.col("_step") / F.greatest("_n", F.lit(1))) / cell).alias(f"g{c}")
+        return side.withColumn("_levels", _levels(opposite)).select("session_id", "frame", "object_id", "ax", "ay", "vx", "vy", "_length", F.inline(F.concat(own, above))) \
+            .withColumn("_n", n).withColumn("_step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n")))) \
+            .select("session_id", "frame", "object_id", "by_bullet", "grid", at("x"), at("y")).distinct()
+
+    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    shot = steps(bullets, others, True).select("session_id", "frame", F.col("object_id").alias("bullet_id"), "by_bullet", "grid", "gx", "gy", F.inline(near)) \
+        .withColumns({"gx": F.col("gx") + F.col("dx"), "gy": F.col("gy") + F.col("dy")}).drop("dx", "dy").distinct()
+    pairs = shot.join(steps(others, bullets, False), ["session_id", "frame", "by_bullet", "grid", "gx", "gy"]) \
+        .select("session_id", "frame", "bullet_id", "object_id").distinct()
+    keys = ["session_id", "frame"]
+    side = lambda df, name: df.select(*keys, *(["next_frame"] if name == "object" else []), F.col("object_id").alias(f"{name}_id"),
+                                      F.struct("kind", "size", "ax", "ay", "vx", "vy", "later").alias(name))
+    both = pairs.join(side(bullets, "bullet"), [*keys, "bullet_id"]).join(side(others, "object"), [*keys, "object_id"])
+    gap = lambda c: F.col(f"bullet.{c}") - F.col(f"object.{c}")
+    rx, ry, vx, vy = gap("ax"), gap("ay"), gap("vx"), gap("vy")
+    speed = vx * vx + vy * vy
+    when = F.when(speed > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(rx * vx + ry * vy) / speed))).otherwise(0.0)
+    distance = lambda t: F.sqrt((rx + vx * t) ** 2 + (ry + vy * t) ** 2)
+    limit = (F.col("bullet.size") + F.col("object.size")) / divisor
+    ex, ey = gap("later.x"), gap("later.y")
+    seen_later = (F.col("bullet.later.kind") == bullet_kind) & (F.col("object.later.kind") != bullet_kind) & (
+        F.sqrt(ex * ex + ey * ey) < (F.col("bullet.later.size") + F.col("object.later.size")) / divisor)
+    start = F.sqrt(rx * rx + ry * ry)
+    nearest = F.least(distance(when), start, F.sqrt(ex * ex + ey * ey))
+    return both.where(nearest < limit).select(*keys, "next_frame", "bullet_id", "object_id", F.col("object.kind").alias("kind"),
+                                              F.round(nearest, 6).alias("distance"), ((start < limit) | seen_later).alias("seen"))

@@ -110,7 +110,8 @@ def on_time(readings: DataFrame, size_seconds: int = 5, max_delay_seconds: int =
 def recording_readings(lines: DataFrame) -> DataFrame:
     """Typed readings of recording lines, labelled from ``RawData/SUBJECT/FOLDER/NAME_EPOCHMS.csv``.
 
-    Headers, blank lines and anything else that is not ``time,x,y,z`` are skipped.
+    Headers, blank lines and anything else that is not ``time,x,y,z`` are skipped. Readings of a file with
+    another kind of path have no start, activity or position.
     """
     path = F.col("file_path")
     pattern = r"RawData/([^/]+)/([^/]+)/([^/]+)_([0-9]+)\.csv$"
@@ -123,7 +124,7 @@ def recording_readings(lines: DataFrame) -> DataFrame:
         "file_path", "line_no", "line",
         F.regexp_extract(path, pattern, 1).alias("subject"), activity.alias("activity"),
         F.lower(F.get(folder_parts, 1)).alias("orientation"), F.lower(F.get(folder_parts, 2)).alias("position"),
-        F.timestamp_millis(F.regexp_extract(path, pattern, 4).cast("bigint")).alias("start"))
+        F.timestamp_millis(F.regexp_extract(path, pattern, 4).try_cast("bigint")).alias("start"))
     parsed = with_reading(labelled, "line", wrapped=False).drop("line")
     return parsed.where(F.col("reason").isNull()).drop("reason")
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions.text import tokens
+from skylark.operators import history
 from skylark.operators import text as ops
+from skylark.operators.heavy import heavy_tokens
 from skylark.operators.scan import top_k
 from skylark.operators.search import search
 from skylark.session import job_dir, table_path
@@ -81,17 +83,16 @@ def top_terms_per_document(spark: SparkSession, base_dir: str, k: int = 5) -> Da
 
 
 def approx_heavy_tokens(spark: SparkSession, base_dir: str, phi: float = 0.01) -> DataFrame:
-    """Tokens held by at least ``phi`` of all documents, with their document frequency.
+    """Tokens held by at least ``phi`` of all documents, with their document frequency, in bounded memory."""
+    return heavy_tokens(_messages(spark, base_dir), phi)
 
-    Document frequencies are counted with a partial (map-side) hash aggregate over
-    distinct postings, which spills instead of growing memory; only tokens above
-    the threshold are returned, so the output is bounded by ``1 / phi``.
-    """
-    messages = _messages(spark, base_dir)
-    docs = ops.document_ids(messages)
-    stats = ops.term_stats(ops.term_frequency(ops.token_counts(messages, docs)))
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    return stats.where(F.col("df") >= F.lit(phi) * n_docs).select("token", F.col("df").alias("est_df"))
+
+def tfidf_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weights of every document as they stood right after it, written as a table that holds every earlier state."""
+    postings = ops.postings(read_table(spark, base_dir, "text_feed"))
+    path = job_dir(spark, "tfidf_history") + "/history"
+    history.write_history(history.running_weights(ops.term_frequency(postings)), path)
+    return history.read_history(spark, path)
 
 
 def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from skylark.plans._sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
 GAME_JOBS = ["sessionize_games", "player_retention", "session_counters", "tick_samples", "session_features", "running_score",
-             "score_updates", "running_best", "proximity_hits"]
+             "score_updates", "running_best", "proximity_hits", "hits_between_frames"]
 SCORE_JOBS = ["parse_score_messages", "latest_scores", "top_scores", "top_scores_by_name", "daily_top_scores",
               "latest_max_score", "score_history_rollup"]
 
@@ -26,7 +28,7 @@ def test_score_jobs_match_reference_sql(spark, sf_small, name):
     assert_same_rows(getattr(score_plans, name)(spark, sf_small), duckdb_result(reference_sql(name), sf_small))
 
 
-@pytest.mark.parametrize("name", ["sessionize_games", "session_features", "proximity_hits"])
+@pytest.mark.parametrize("name", ["sessionize_games", "session_features", "proximity_hits", "hits_between_frames"])
 def test_game_jobs_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(games, name)(spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
 
@@ -164,3 +166,48 @@ def test_collisions_equal_brute_force_with_one_huge_object(spark):
     table = spark.createDataFrame(rows, "session_id long, frame long, object_id long, kind string, x double, y double, width double, height double")
     got = [(r.frame, r.bullet_id, r.object_id) for r in proximity.proximity_hits(table).collect()]
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 100
+
+
+POSITIONS = "session_id long, frame long, object_id long, kind string, x double, y double, width double, height double"
+
+
+def test_a_fast_bullet_hits_what_it_jumps_over(spark):
+    rows = [(1, 1, 1, "enemy", 0.0, 0.0, 64.0, 64.0), (1, 1, 2, "bullet", 32.0, 132.0, 32.0, 32.0),
+            (1, 5, 1, "enemy", 0.0, 0.0, 64.0, 64.0), (1, 5, 2, "bullet", 32.0, -68.0, 32.0, 32.0)]
+    positions = spark.createDataFrame(rows, POSITIONS)
+    assert [tuple(r) for r in proximity.hits_between_frames(positions).collect()] == [(1, 1, 5, 2, 1, "enemy", 0.0, False)]
+    assert proximity.proximity_hits(positions).count() == 0
+
+
+def test_path_hits_equal_brute_force(spark):
+    """Objects of very different sizes and speeds; some change kind or size, some are missing in a frame."""
+    draw = random.Random(9)
+    rows = []
+    for frame in (0, 1, 2, 7):
+        for i in range(40):
+            if draw.random() < 0.9:
+                size = draw.choice([0.0, 0.5, 32.0, 64.0, 3000.0]) if i % 7 == 0 else 32.0
+                reach = draw.choice([10, 300, 300, 1e7 if i == 3 else 300])
+                rows.append((i % 2, frame, i, "bullet" if i % 3 == 0 and not (i == 9 and frame == 1) else "enemy",
+                             draw.uniform(-reach, reach), draw.uniform(-reach, reach), size, size))
+    at = {(s, f, i): (k, x + w, y + h, w + h) for s, f, i, k, x, y, w, h in rows}
+    expected = {}
+    for (s, f, b), (kind, bx, by, bsize) in at.items():
+        later = min((g for (t, g, _) in at if t == s and g > f), default=None)
+        for i in range(40):
+            if kind != "bullet" or not {(s, later, b), (s, f, i), (s, later, i)} <= at.keys() or at[s, f, i][0] == "bullet":
+                continue
+            _, ox, oy, osize = at[s, f, i]
+            (lb, bx2, by2, bs2), (lo, ox2, oy2, os2) = at[s, later, b], at[s, later, i]
+            rx, ry, qx, qy = bx - ox, by - oy, bx2 - ox2, by2 - oy2
+            speed = (qx - rx) ** 2 + (qy - ry) ** 2
+            t = max(0, min(1, -(rx * (qx - rx) + ry * (qy - ry)) / speed)) if speed else 0
+            d = math.hypot(rx + (qx - rx) * t, ry + (qy - ry) * t)
+            if d < (bsize + osize) / 5:
+                seen = math.hypot(rx, ry) < (bsize + osize) / 5 or (lb == "bullet" != lo and math.hypot(qx, qy) < (bs2 + os2) / 5)
+                expected[s, f, later, b, i] = (d, seen)
+    got = proximity.hits_between_frames(spark.createDataFrame(rows + rows[:5], POSITIONS)).collect()
+    assert len(got) == len(expected) > 20 and any(not seen for _, seen in expected.values())
+    for r in got:
+        d, seen = expected[r.session_id, r.frame, r.next_frame, r.bullet_id, r.object_id]
+        assert r.distance == pytest.approx(d, abs=2e-6) and r.seen == seen

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skylark.operators import sensors
+from skylark.operators import periods, sensors
 from skylark.plans import sensors as plans
 from skylark.plans._sql import reference_sql
 from skylark.sources.recordings import read_recording_files
@@ -103,3 +104,41 @@ def test_training_set_matches_reference_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     assert_same_rows(plans.prepare_training_set(spark, folder),
                      duckdb_result(reference_sql("prepare_training_set"), folder))
+
+
+def test_boxes_by_period_are_right_within_one_percent_of_rank(spark, sf_small):
+    blocks = plans.block_features(spark, sf_small).where("activity IS NOT NULL").toPandas()
+    days = blocks.first_ts.dt.date
+    got = plans.box_stats_by_period(spark, sf_small).collect()
+    assert len({(r.first_day, r.last_day, r.activity, r.feature) for r in got}) == len(got)
+    for r in got:
+        values = np.sort(blocks[(days >= r.first_day) & (days <= r.last_day) & (blocks.activity == r.activity)][r.feature])
+        assert (r.n, r.lowest, r.highest) == (len(values), values[0], values[-1])
+        for p, q in ((0.25, r.q1), (0.5, r["median"]), (0.75, r.q3)):
+            assert q in values and np.mean(values < q) <= p + 0.01 and np.mean(values <= q) >= p - 0.01
+        week = r.last_day - r.first_day == dt.timedelta(days=6)
+        assert r.first_day.weekday() == 0 if week else r.first_day.day == 1 and (r.last_day + dt.timedelta(days=1)).day == 1
+    for days_long in (True, False):
+        per_feature = [r.n for r in got if (r.last_day - r.first_day == dt.timedelta(days=6)) == days_long and r.feature == "x_sd"]
+        assert sum(per_feature) == len(blocks)
+
+
+def test_any_range_of_days_comes_from_the_stored_summaries(spark, scratch_dir):
+    rng = np.random.default_rng(2)
+    rows = [(dt.date(2024, 3, 1) + dt.timedelta(days=int(d)), "g", float(v)) for d, v in zip(rng.integers(0, 20, 20_000), rng.normal(size=20_000))]
+    rows += [(dt.date(2024, 3, 1), "g", float("nan")), (dt.date(2024, 3, 1), "g", None)]
+    periods.daily_summaries(spark.createDataFrame(rows, "day date, k string, value double"), ["k"]).write.parquet(scratch_dir + "/daily")
+    stored = spark.read.parquet(scratch_dir + "/daily")
+    assert stored.count() == 20
+    first, last = dt.date(2024, 3, 4), dt.date(2024, 3, 15)
+    row = periods.box_between(stored, ["k"], first, last).first()
+    values = np.array([v for d, _, v in rows if first <= d <= last])
+    assert row.n == len(values) and (row.lowest, row.highest) == (values.min(), values.max())
+    assert all(abs(np.mean(values <= q) - p) <= 0.01 for p, q in ((0.25, row.q1), (0.5, row["median"]), (0.75, row.q3)))
+
+
+def test_a_file_in_another_folder_does_not_stop_the_job(spark):
+    lines = [(1, "RawData/ana/Walking_headup_front/Walking_1709251200000.csv", 1, "2024-03-01 07:00:00,1,2,3"),
+             (2, "elsewhere/notes.csv", 1, "2024-03-01 07:00:00,1,2,3"), (3, "RawData/ana/Walking_headup_front/Walking.csv", 1, "2024-03-01 07:00:00,1,2,3")]
+    rows = sensors.recording_readings(spark.createDataFrame(lines, "row_id long, file_path string, line_no int, line string")).collect()
+    assert sorted((r.file_path, r.activity, r.start is None) for r in rows) == sorted(zip([line[1] for line in lines], ["walk", None, None], [False, True, True]))

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skylark.functions.text import tokens
+from skylark.operators import heavy, history
 from skylark.operators import text as ops
 from skylark.operators.search import search
 from skylark.plans import text as plans
@@ -14,7 +18,7 @@ from tests.compare import assert_same_rows, duckdb_result
 
 TEXT_JOBS = ["number_documents", "assemble_documents", "tokenize_documents", "term_frequency",
              "term_stats", "tfidf_snapshot", "tfidf_corpus_idf", "corpus_size",
-             "top_terms_per_document", "approx_heavy_tokens"]
+             "top_terms_per_document", "approx_heavy_tokens", "tfidf_history"]
 
 
 @pytest.mark.parametrize("name", TEXT_JOBS)
@@ -23,7 +27,7 @@ def test_text_jobs_match_reference_sql(spark, sf_small, name):
     assert_same_rows(result, duckdb_result(reference_sql(name), sf_small))
 
 
-@pytest.mark.parametrize("name", ["tfidf_snapshot", "corpus_size", "assemble_documents"])
+@pytest.mark.parametrize("name", ["tfidf_snapshot", "corpus_size", "assemble_documents", "tfidf_history"])
 def test_text_jobs_on_odd_rows(spark, odd_dir, name):
     result = getattr(plans, name)(spark, odd_dir)
     assert_same_rows(result, duckdb_result(reference_sql(name), odd_dir))
@@ -84,3 +88,35 @@ def test_search_of_odd_texts(spark):
     found = search(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string"), k=2)
     rows = sorted((r.item_id, r["rank"], r.doc_id) for r in found.collect())
     assert rows == [(1, 1, 1), (1, 2, 2), (5, 1, 3)]
+
+
+def _written(spark, texts):
+    """One document per text, a minute apart."""
+    return spark.createDataFrame([(n, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=n), t) for n, t in enumerate(texts)],
+                                 "offset long, arrival_ts timestamp, value string")
+
+
+def test_history_holds_every_earlier_table(spark, scratch_dir, monkeypatch):
+    draw = random.Random(6)
+    texts = ["a b a", "b c", " ", "a c c d"] + [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 6))) or " " for _ in range(16)]
+    weights = history.running_weights(ops.term_frequency(ops.postings(_written(spark, texts))), docs_per_range=3)
+    history.write_history(weights, scratch_dir + "/history")
+    first = {(r.doc_id, r.token): round(r.idf, 5) for r in history.read_history(spark, scratch_dir + "/history").where("doc_id <= 4").collect()}
+    assert first == {(1, "a"): 0, (1, "b"): 0, (2, "b"): 0, (2, "c"): 0.30103, (4, "a"): 0.30103, (4, "c"): 0.30103, (4, "d"): 0.60206}
+    columns = lambda df: sorted((r.doc_id, r.token, round(r.tf, 9), round(r.idf, 9), round(r.tfidf, 9)) for r in df.collect())
+    for n in (1, 3, 4, 11, 20):
+        assert columns(history.table_after(spark, scratch_dir + "/history", n, docs_per_range=3)) == columns(ops.tfidf(_written(spark, texts[:n])))
+
+
+def test_heavy_tokens_stay_within_their_error_in_a_small_sketch(spark, monkeypatch):
+    """Far more different tokens than the sketch may hold: 20 common ones among 60,000 that occur once."""
+    monkeypatch.setattr(heavy, "LEAST_TRACKED", 64)
+    draw = random.Random(1)
+    texts = [" ".join([f"w{i}" for i in range(20) if draw.random() < (i + 1) / 40] * 2 + [f"once{n}_{i}" for i in range(30)]) for n in range(2000)]
+    df = Counter(token for text in texts for token in set(text.split()))
+    assert heavy.tracked_items(35, 0.1) < len(df) / 10
+    found = {r.token: r.est_df for r in heavy.heavy_tokens(ops.distinct_messages(_written(spark, texts)), 0.1).collect()}
+    assert {t for t, n in df.items() if n >= 200} <= set(found) <= {t for t, n in df.items() if n >= 100}
+    assert all(abs(n - df[t]) <= 0.25 * 0.1 * 2000 for t, n in found.items())
+    with pytest.raises(ValueError):
+        heavy.tracked_items(10_000_000, 0.01)
