@@ -5,11 +5,10 @@ readings are filtered by the lateness rule (arrival at most ``max_delay``
 after the end of their window), de-duplicated across micro-batches by
 ``(device_id, value)`` and aggregated per device and 5-second window. The
 watermark is a little longer than the lateness rule, so it only bounds state
-and never drops a reading the rule keeps. It follows reading time only while a
-device's clock agrees with arrival time; readings from a clock that runs ahead
-count with their arrival time there, so one wrong clock cannot make the
-readings of other devices late. Such a window may be aggregated in several
-parts, which are put together again from the version log.
+and never drops a reading the rule keeps. It follows the earlier of window and
+arrival time, so a device whose clock runs ahead cannot make the readings of
+others late. Repeats and windows are kept by window time all the same: what such
+a device sends stays in the state until the watermark reaches its window.
 
 The aggregate runs in update mode; each micro-batch appends the changed
 windows to a version log partitioned by batch id (a replayed batch rewrites
@@ -30,8 +29,8 @@ from skylark.operators import sensors as ops
 from skylark.sources.sinks import latest_per_key, overwrite_partitions, read_compacted
 
 KEYS = ["device_id", "window_start"]
-# How far a device's clock may run ahead of arrival time and still count as right.
-CLOCK_SLACK_SECONDS = 600
+# Spark marks the column that state is kept by with the delay of its watermark.
+STATE_TIME = "spark.watermarkDelayMs"
 
 
 def _trigger(writer, available_now: bool):
@@ -51,23 +50,12 @@ def window_stream(feed: DataFrame, size_seconds: int = 5, max_delay_seconds: int
     """Streaming per-device window features (update mode) of the on-time good readings."""
     parsed = ops.parsed_messages(feed).where(F.col("reason").isNull())
     start = floor_seconds("ts", size_seconds)
-    steady = F.col("ts") <= F.col("arrival_ts") + F.expr(f"INTERVAL {CLOCK_SLACK_SECONDS} SECONDS")
-    timely = ops.on_time(parsed, size_seconds, max_delay_seconds).withColumns({
-        "window_start": start, "part": F.when(steady, start).otherwise(floor_seconds("arrival_ts", CLOCK_SLACK_SECONDS))})
-    delay = f"{max_delay_seconds + size_seconds + CLOCK_SLACK_SECONDS + watermark_margin_seconds} seconds"
-    deduped = timely.withWatermark("part", delay).dropDuplicatesWithinWatermark(["device_id", "value"])
-    return deduped.groupBy(*KEYS, "part").agg(*ops.window_statistics())
-
-
-def whole_windows(spark: SparkSession, changed: DataFrame, log_path: str) -> DataFrame:
-    """The ``changed`` windows with all their parts; only clocks that run ahead need the log."""
-    split = changed.where(F.col("part") != F.col("window_start"))
-    if split.isEmpty():
-        return ops.merge_windows(changed, KEYS)
-    keys = changed.select(F.col("device_id").alias("_device"), F.col("window_start").alias("_start")).distinct()
-    same = F.col("device_id").eqNullSafe(F.col("_device")) & (F.col("window_start") == F.col("_start"))
-    log = spark.read.parquet(log_path).join(keys, same, "left_semi")
-    return ops.merge_windows(latest_per_key(log, [*KEYS, "part"]), KEYS)
+    timely = ops.on_time(parsed, size_seconds, max_delay_seconds).withColumn("_seen", F.least(start, "arrival_ts"))
+    delay = max_delay_seconds + size_seconds + watermark_margin_seconds
+    # The watermark comes from one column, and the state goes by another.
+    by_window = timely.withWatermark("_seen", f"{delay} seconds") \
+        .select("device_id", "value", "ts", *ops.AXES, start.alias("window_start", metadata={STATE_TIME: delay * 1000}))
+    return by_window.dropDuplicatesWithinWatermark(["device_id", "value"]).groupBy(*KEYS).agg(*ops.window_statistics())
 
 
 def start_windows(feed: DataFrame, log_path: str, checkpoint: str, model: PipelineModel | None = None,
@@ -80,7 +68,7 @@ def start_windows(feed: DataFrame, log_path: str, checkpoint: str, model: Pipeli
             versions = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
             overwrite_partitions(versions, log_path, ["batch_id"])
             if model is not None and predictions_path:
-                predicted = predict_windows(model, whole_windows(batch.sparkSession, changed, log_path)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                predicted = predict_windows(model, changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
                 overwrite_partitions(predicted, predictions_path, ["batch_id"])
         finally:
             if model is not None:
@@ -94,8 +82,8 @@ def start_windows(feed: DataFrame, log_path: str, checkpoint: str, model: Pipeli
 def read_windows(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
     """Newest version of every window (from a compacted snapshot plus later batches when given)."""
     if snapshot_root:
-        return ops.merge_windows(read_compacted(spark, log_path, [*KEYS, "part"], snapshot_root), KEYS)
-    return ops.merge_windows(latest_per_key(spark.read.parquet(log_path), [*KEYS, "part"]), KEYS)
+        return read_compacted(spark, log_path, KEYS, snapshot_root)
+    return latest_per_key(spark.read.parquet(log_path), KEYS)
 
 
 def predict_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:

@@ -232,6 +232,27 @@ def test_a_fast_device_clock_leaves_other_devices_alone(spark, scratch_dir):
     assert_same_rows(ws.read_windows(spark, scratch_dir + "/log"), sensors.window_features(sensors.good_readings(feed)).toPandas())
 
 
+def test_a_retry_hours_later_counts_once_whatever_the_clock(spark, scratch_dir):
+    """One device is a day ahead; its message comes again after three hours, while another device keeps time going."""
+    import datetime as dt
+
+    from skylark.operators import sensors
+    from skylark.sources.tables import stream_table
+    from skylark.streaming import windows as ws
+    noon = dt.datetime(2024, 3, 1, 12)
+    payload = lambda at, n: f"{at + dt.timedelta(hours=7):%Y-%m-%d %H:%M:%S},{n}.5,1.0,2.0"
+    fast = payload(noon + dt.timedelta(days=1), 1)
+    batches = [[(0, "fast", fast, noon), (1, "right", payload(noon, 1), noon)]]
+    batches += [[(10 * n, "right", payload(noon + dt.timedelta(minutes=30 * n), n), noon + dt.timedelta(minutes=30 * n))] for n in range(1, 7)]
+    batches += [[(99, "fast", fast, noon + dt.timedelta(hours=3))], [(100, "right", payload(noon, 1), noon + dt.timedelta(minutes=50))]]
+    _batches(spark, scratch_dir + "/in", "sensor_feed", batches)
+    ws.start_windows(stream_table(spark, scratch_dir + "/in", "sensor_feed", 1), scratch_dir + "/log", scratch_dir + "/ck").awaitTermination()
+    feed = spark.read.schema(SCHEMAS["sensor_feed"]).parquet(scratch_dir + "/in")
+    expected = sensors.window_features(sensors.good_readings(feed)).toPandas()
+    assert set(expected.n) == {1}
+    assert_same_rows(ws.read_windows(spark, scratch_dir + "/log"), expected)
+
+
 def _game(player, first, start, received, ahead=0):
     """Rows of a short game: start, shot, kill, death, one second apart."""
     import datetime as dt
