@@ -2,8 +2,8 @@
 
 Fixed cut-offs misjudge sources that are unusual as a whole. Here every language and source gets its
 own limits: mergeable quantile sketches describe the usual range of each measure, and a document is
-dropped if it lies far outside. A source with few documents is held to the range of its language, and
-a language with few to that of the whole corpus. Documents below a few fixed floors are dropped before
+dropped if it lies far outside. The fewer documents a source has, the more its limits lean towards those of
+its language, and these in turn towards those of the whole corpus. Documents below a few fixed floors are dropped before
 and don't count towards the ranges.
 """
 
@@ -24,8 +24,8 @@ MAX_REPEATED_PERCENT = 50
 MARGINS = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.2, "word_length": 4.0}
 # Distance from the upper quartile in quartile ranges, as for far outliers in a box plot.
 FENCE = 3.0
-# Fewer documents say too little about what is usual among them; the next wider group judges those.
-MIN_DOCS = 20
+# With so many documents, a group's own limits and those of the next wider group weigh the same.
+EVEN_DOCS = 20
 
 
 def _let(value: Column, body) -> Column:
@@ -79,8 +79,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_lines, base_failed, kept``, one row per row of ``docs``. ``base_failed`` marks texts under 50 words or
     with more than half of their words in repeated three-word windows. ``kept`` also asks that no
-    measure lies far above what is usual for the language and source, or for the language or the whole
-    table where there are fewer than ``MIN_DOCS`` documents to tell. A NULL language or source is a
+    measure lies far above what is usual for the language and source; with few documents to tell, what is usual
+    for the language and for the whole table counts too. A NULL language or source is a
     group of its own. A NULL text has no words. Other columns are ignored.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
@@ -96,11 +96,13 @@ def apply_rules(docs: DataFrame) -> DataFrame:
                         .groupingSets([["lang", "source"], ["lang"], []], "lang", "source")
                         .agg(*quartiles, F.count(F.lit(1)).alias("_docs"), F.grouping_id().alias("_level"))
                         .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "_docs", "_level", limits.alias("_max")))
+    own = F.col("_docs") ** 2 / (F.col("_docs") ** 2 + EVEN_DOCS ** 2)
+    blend = lambda wider: F.struct(*[(F.pow(f"_max.{m}", own) * F.pow(wider[m], 1 - own)).alias(m) for m in MARGINS])
     of_all = usual.where(F.col("_level") == 3).select("_max").scalar()
-    of_lang = usual.where((F.col("_level") == 1) & (F.col("_docs") >= MIN_DOCS)).select(F.col("_lang").alias("_in"), F.col("_max").alias("_wider"))
+    of_lang = usual.where(F.col("_level") == 1).select(F.col("_lang").alias("_in"), blend(of_all).alias("_wider"))
     # Saved first: a join of two plain inputs can be split where one source holds most rows.
-    limits = cut_lineage(usual.where(F.col("_level") == 0).join(of_lang, F.col("_lang").eqNullSafe(F.col("_in")), "left").select(
-        "_lang", "_source", F.when(F.col("_docs") >= MIN_DOCS, F.col("_max")).otherwise(F.coalesce("_wider", of_all)).alias("_max")))
+    limits = cut_lineage(usual.where(F.col("_level") == 0).join(of_lang, F.col("_lang").eqNullSafe(F.col("_in"))).select(
+        "_lang", "_source", blend(F.col("_wider")).alias("_max")))
     far = reduce(or_, [F.coalesce(F.col(m) > F.col(f"_max.{m}"), F.lit(False)) for m in MARGINS])
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     return measured.join(limits, same, "left").withColumn("kept", ~F.col("base_failed") & ~far) \

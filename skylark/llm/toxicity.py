@@ -25,7 +25,6 @@ from skylark.session import cut_lineage
 
 # The labelled texts that the model learns from, at most.
 MAX_LABELLED = 30_000
-MAX_TERMS = 5_000
 # Unrelated toxic texts a term must be seen in.
 MIN_TEXTS = 4
 # Each text is of one of so many kinds, and near copies mostly of the same kind.
@@ -253,10 +252,12 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     evidence = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1)) - 1.96 * F.sqrt(1 / toxic + 1 / clean)
     # The kinds that so many unrelated texts would show; the words of one copied text show far fewer.
     unrelated = KINDS * (1 - F.exp(-F.col("toxic") / KINDS))
-    terms = sample.mapInArrow(_word_counts, "word string, clean bigint, toxic bigint, kinds bigint") \
-        .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_or("kinds").alias("kinds")) \
-        .where(F.bit_count("kinds") >= F.greatest(F.lit(MIN_TEXTS), unrelated / 2)).select("word", "toxic", evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE) \
-        .orderBy(F.col("evidence").desc(), "word").limit(MAX_TERMS).collect()
+    found = cut_lineage(sample.mapInArrow(_word_counts, "word string, clean bigint, toxic bigint, kinds bigint")
+                        .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_or("kinds").alias("kinds"))
+                        .where(F.bit_count("kinds") >= F.greatest(F.lit(MIN_TEXTS), unrelated / 2)).select("word", "toxic", evidence.alias("evidence"))
+                        .where(F.col("evidence") >= MIN_EVIDENCE))
+    # Few words come near the evidence of the best one, and the labelled texts are bounded in number.
+    terms = found.where(F.col("evidence") >= MIN_EVIDENCE_SHARE * found.agg(F.max("evidence")).scalar()).orderBy(F.desc("evidence"), "word").collect()
     terms = telling_terms({t["word"]: (t["toxic"], t["evidence"]) for t in terms})
     model = ToxicityModel(list(terms), list(terms.values()))
 
