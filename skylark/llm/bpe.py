@@ -193,9 +193,11 @@ class WordEncoder:
                  if self.split_special and "<|" in t else [self._pieces(t)] for t in texts]
         new = {piece for part in parts for pieces in part for piece in pieces}.difference(self.known_pieces)
         cut = {p: self.cut.get(p) or self.latin_word.findall(p) for p in new if p[0] != "\n"}
+        # Most stretches are one word; both memories then share it and its tokens.
+        cut.update([(p, [p]) for p, words in cut.items() if words == [p]])
         self.learn({w for words in cut.values() for w in words}.difference(self.known))
         known = self.known.__getitem__
-        self.known_pieces.update((p, tuple(chain.from_iterable(map(known, words)))) for p, words in cut.items())
+        self.known_pieces.update((p, known(words[0]) if len(words) == 1 else tuple(chain.from_iterable(map(known, words)))) for p, words in cut.items())
         self.known_pieces.update(("\n" + mark, (token,)) for mark, token in self.special.items())
         look_up = self.known_pieces.__getitem__
         return [np.fromiter(chain.from_iterable(map(look_up, chain.from_iterable(part))), np.int32) for part in parts]
