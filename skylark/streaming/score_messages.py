@@ -12,20 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators import telemetry
 from skylark.session import cut_lineage
+from skylark.sources.event_hours import DAY_HOURS, HOUR, read_hours, store_events
 from skylark.sources.sinks import latest_per_key, overwrite_partitions
 from skylark.sources.state_log import StateLog
-from skylark.sources.tables import GAME_EVENTS
 
 KEYS = ["player", "client_seq"]
-HOUR = ["player", "hour"]
-DAY_HOURS = 24
-PLACE = [T.StructField("hour", T.LongType()), T.StructField("day", T.LongType()), T.StructField("batch_id", T.LongType())]
-STORED = T.StructType([*GAME_EVENTS.fields, *PLACE])
 MESSAGES = "player string, client_seq bigint, topic string, value string, day bigint, batch_id bigint"
 SUMMARY = "player string, hour bigint, begins boolean, points bigint, last_kind string, carry bigint"
 
@@ -58,32 +53,21 @@ def with_carry(summaries: DataFrame) -> DataFrame:
     return runs.withColumn("_so_far", so_far).withColumn("carry", carry.cast("bigint")).drop("_run", "_so_far")
 
 
-def _of_hours(spark: SparkSession, path: str, hours: DataFrame, batch_id: int) -> DataFrame:
-    """Stored events of the given players' hours; only the days and hours that occur are read."""
-    wanted = [r[0] for r in hours.select("hour").distinct().collect()]
-    return spark.read.schema(STORED).parquet(f"{path}/events") \
-        .where(F.col("day").isin(sorted({h // DAY_HOURS for h in wanted})) & F.col("hour").isin(wanted) & (F.col("batch_id") <= batch_id)) \
-        .join(hours.select(*HOUR).distinct(), HOUR, "left_semi").drop("day", "batch_id")
-
-
 def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, topic: str = "/scores") -> None:
     """Store the events of one micro-batch and publish the messages they add or change."""
     number = F.lit(batch_id).cast("long")
-    hour = F.floor(F.unix_seconds("ts") / 3600)
-    events = cut_lineage(batch.withColumns({"hour": hour, "day": F.floor(hour / DAY_HOURS), "batch_id": number}))
-    overwrite_partitions(events, f"{path}/events", ["day", "batch_id"])
-    touched = cut_lineage(events.select(*HOUR).distinct())
+    touched = store_events(batch, batch_id, path)
     if touched.isEmpty():
         return
     state = StateLog(f"{path}/summaries", HOUR, SUMMARY)
-    scanned = cut_lineage(scan_hours(_of_hours(spark, path, touched, batch_id)))
+    scanned = cut_lineage(scan_hours(read_hours(spark, path, touched, batch_id)))
     known = state.before(spark, batch_id).join(touched.select("player").distinct(), "player", "left_semi")
     others = known.join(touched, HOUR, "left_anti").withColumnRenamed("carry", "_old")
     summaries = cut_lineage(with_carry(summarise(scanned).withColumn("_old", F.lit(None).cast("bigint")).unionByName(others)))
     changed = cut_lineage(summaries.where(~F.col("carry").eqNullSafe(F.col("_old"))).drop("_old"))
     later = changed.join(touched, HOUR, "left_anti")
     if not later.isEmpty():
-        scanned = scanned.unionByName(scan_hours(_of_hours(spark, path, later, batch_id)))
+        scanned = scanned.unionByName(scan_hours(read_hours(spark, path, later, batch_id)))
     state.write(changed, batch_id)
     score = F.col("score") + F.when(F.col("begun"), 0).otherwise(F.col("carry"))
     messages = scanned.where("kind = 'kill'").join(changed.select(*HOUR, "carry"), HOUR).select(

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from skylark.operators import telemetry
 from skylark.sources.state_log import StateLog
 from skylark.sources.tables import GAME_EVENTS
-from skylark.streaming import score_messages, sessions, settled
+from skylark.streaming import live_samples, score_messages, sessions, settled
 
 NOON = dt.datetime(2024, 3, 1, 12)
 
@@ -115,8 +115,8 @@ def test_scores_equal_the_batch_with_late_events_and_games_over_hours(spark, scr
     rows = [(i, player, seq, NOON + dt.timedelta(minutes=8 * i), *rest) for i, player, seq, _, *rest in random_events(150, 3)]
     parts = [rows[:1], [r for r in rows[1:100] if r[0] % 5], rows[100:], [r for r in rows[:100] if r[0] % 10 == 5], [r for r in rows if r[0] % 10 == 0], rows[3:9]]
     read = []
-    stored = score_messages._of_hours
-    monkeypatch.setattr(score_messages, "_of_hours", lambda *args: (read.append(args[2].count()), stored(*args))[1])
+    stored = score_messages.read_hours
+    monkeypatch.setattr(score_messages, "read_hours", lambda *args: (read.append(args[2].count()), stored(*args))[1])
     for number, part in enumerate(parts):
         for _ in range(2 if number == 3 else 1):
             score_messages.publish_batch(spark, spark.createDataFrame(part, GAME_EVENTS), number, scratch_dir)
@@ -129,3 +129,28 @@ def test_scores_equal_the_batch_with_late_events_and_games_over_hours(spark, scr
     assert score_messages.read_topic(spark, scratch_dir).where(f"batch_id = {len(parts) - 1}").count() == 0
     sent = score_messages.read_topic(spark, scratch_dir)
     assert sent.count() == sent.dropDuplicates(["player", "client_seq", "value", "batch_id"]).count()
+
+
+def test_samples_of_running_games_follow_late_events(spark, scratch_dir, monkeypatch):
+    """Games over several hours whose events come in any order: after each part the samples are those of what has come so far."""
+    monkeypatch.setattr(live_samples, "StateLog", lambda *args: StateLog(*args, snapshot_every=3))
+    rows = [(i, player, seq, NOON + dt.timedelta(seconds=400 * i), *rest[:-1], NOON + dt.timedelta(seconds=400 * i + 60))
+            for i, player, seq, _, *rest in random_events(90, 5)]
+    late = [(500, "a", -1, NOON - dt.timedelta(seconds=9), "shot", 7.0, 7.0, 1, 1, NOON + dt.timedelta(hours=4))]
+    parts = [rows[:1], [r for r in rows[1:60] if r[0] % 5], late, rows[60:], [r for r in rows[:60] if r[0] % 5 == 0], rows[3:9]]
+    columns = lambda df: sorted((r.player, r.game_no, r.tick, r.tick_ts, r.x, r.y, r.shots) for r in df.collect())
+    for number, part in enumerate(parts):
+        for _ in range(2 if number == 4 else 1):
+            live_samples.sample_batch(spark, spark.createDataFrame(part, GAME_EVENTS), number, scratch_dir)
+        events = telemetry.assign_games(spark.createDataFrame([r for p in parts[:number + 1] if p != late for r in p], GAME_EVENTS))
+        expected = columns(telemetry.ticks(events, live_samples.spans(events)))
+        assert columns(live_samples.current_samples(spark, scratch_dir)) == expected and (expected or number == 0)
+    assert live_samples.changes(spark, scratch_dir).where(f"batch_id = {len(parts) - 1}").count() == 0
+
+
+def test_an_unfinished_game_is_sampled_up_to_its_last_event(spark, scratch_dir):
+    at = lambda s: NOON + dt.timedelta(seconds=s)
+    rows = [(1, "a", 1, at(0), "start", None, None, None, 1, at(0)), (2, "a", 2, at(1.5), "shot", 3.0, 4.0, None, 1, at(2)),
+            (3, "a", 3, at(2.2), "move", 5.0, 6.0, None, 1, at(3))]
+    live_samples.sample_batch(spark, spark.createDataFrame(rows, GAME_EVENTS), 0, scratch_dir)
+    assert sorted((r.tick, r.x, r.shots) for r in live_samples.current_samples(spark, scratch_dir).collect()) == [(1, 0.0, 0), (2, 3.0, 1)]
