@@ -20,7 +20,8 @@ def store_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the events of one micro-batch; returns the players' hours that they fall into."""
     hour = F.floor(F.unix_seconds("ts") / 3600)
     events = cut_lineage(batch.withColumns({"hour": hour, "day": F.floor(hour / DAY_HOURS), "batch_id": F.lit(batch_id).cast("long")}))
-    overwrite_partitions(events, f"{path}/events", ["day", "batch_id"])
+    # Few files per day, however many tasks the batch came from.
+    overwrite_partitions(events.hint("rebalance", "day"), f"{path}/events", ["day", "batch_id"])
     return cut_lineage(events.select(*HOUR).distinct())
 
 

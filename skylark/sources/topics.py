@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 MESSAGE_COLUMNS = ["offset", "topic", "value", "arrival_ts"]
@@ -50,3 +51,23 @@ def write_kafka_stream(messages: DataFrame, servers: str, checkpoint: str) -> St
 
 def read_file_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# Times keep their microseconds on the way through JSON.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def events_to_messages(events: DataFrame, received: str = "ingest_ts") -> DataFrame:
+    """``offset, arrival_ts, value``: one message for all events received in the same microsecond, as a JSON array.
+
+    Events without a time of receipt are left out.
+    """
+    rows = F.to_json(F.collect_list(F.struct(*events.columns)), JSON_TIMES)
+    return events.where(F.col(received).isNotNull()).groupBy(F.unix_micros(received).alias("offset")) \
+        .agg(F.first(received).alias("arrival_ts"), rows.alias("value"))
+
+
+def messages_to_events(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The events of :func:`events_to_messages`."""
+    rows = F.from_json("value", ArrayType(schema), JSON_TIMES)
+    return messages.select(F.explode(rows).alias("_event")).select("_event.*")
