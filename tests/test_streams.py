@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skylark.operators import text as text_ops
 from skylark.plans import streams
 from skylark.plans._sql import reference_sql
-from skylark.sources import message_log
-from skylark.sources.tables import SCHEMAS
+from skylark.sources import message_log, topics
+from skylark.sources.tables import GAME_EVENTS, SCHEMAS, read_table
+from skylark.streaming import live_samples
 from skylark.streaming import tfidf as tfidf_stream
 from skylark.streaming.replay import AT_ONCE
 from tests.compare import assert_same_rows, duckdb_result
@@ -148,7 +149,7 @@ def test_preview_holds_ten_rows_per_batch(spark, sf_small):
     assert len(per_batch) >= 2 and (per_batch == 10).all()
 
 
-@pytest.mark.parametrize("name", ["streaming_session_features", "publish_score_updates"])
+@pytest.mark.parametrize("name", ["streaming_session_features", "publish_score_updates", "live_game_samples"])
 def test_game_streams_equal_batch(spark, sf_small, name):
     from skylark.plans import streams as s
     assert_same_rows(getattr(s, name)(spark, sf_small), duckdb_result(reference_sql(name), sf_small))
@@ -294,3 +295,17 @@ def test_late_kills_are_published_once(spark, scratch_dir):
     assert got == expected
     topic = score_messages.read_topic(spark, scratch_dir)
     assert topic.count() == topic.select("player", "client_seq", "value").distinct().count()
+
+
+def test_live_samples_go_on_after_a_restart(spark, sf_tiny, scratch_dir):
+    """The second half of the events arrives after the query was stopped; samples are there before it does."""
+    messages = topics.events_to_messages(read_table(spark, sf_tiny, "game_events"))
+    middle = messages.approxQuantile("offset", [0.5], 0.01)[0]
+    counts = []
+    for part in (messages.where(F.col("offset") < middle), messages):
+        message_log.append(spark, part, scratch_dir + "/log")
+        events = topics.messages_to_events(message_log.stream(spark, scratch_dir + "/log", 1_000_000), GAME_EVENTS)
+        message_log.run_to_end(live_samples.start(events, scratch_dir, scratch_dir + "/checkpoint", every=AT_ONCE))
+        counts.append(live_samples.current_samples(spark, scratch_dir).count())
+    assert 0 < counts[0] < counts[1]
+    assert_same_rows(live_samples.current_samples(spark, scratch_dir), duckdb_result(reference_sql("live_game_samples"), sf_tiny))
