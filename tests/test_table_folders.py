@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duckdb_result
 
 SAME_AS_SQL = [
     maintenance.land_text_feed,
+    maintenance.land_game_events,
 ]
 
 
