@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from skylark.plans import maintenance
+from skylark.plans import maintenance, streams
 from skylark.plans._sql import reference_sql
 from skylark.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_result
@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, duckdb_result
 SAME_AS_SQL = [
     maintenance.land_text_feed,
     maintenance.land_game_events,
+    streams.live_leaderboard,
 ]
 
 
