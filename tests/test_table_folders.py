@@ -12,6 +12,7 @@ SAME_AS_SQL = [
     maintenance.land_text_feed,
     maintenance.land_game_events,
     streams.live_leaderboard,
+    streams.publish_score_updates,
 ]
 
 
