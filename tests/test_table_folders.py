@@ -13,6 +13,7 @@ SAME_AS_SQL = [
     maintenance.land_game_events,
     streams.live_leaderboard,
     streams.publish_score_updates,
+    streams.streaming_window_features,
 ]
 
 
