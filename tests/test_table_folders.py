@@ -28,3 +28,8 @@ def folders(spark, sf_tiny, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", SAME_AS_SQL, ids=lambda job: job.__name__)
 def test_streams_read_every_part_file(spark, sf_tiny, folders, job):
     assert_same_rows(job(spark, folders), duckdb_result(reference_sql(job.__name__), sf_tiny))
+
+
+def test_every_window_of_a_folder_is_recognized(spark, sf_tiny, folders):
+    windows = duckdb_result(reference_sql("streaming_window_features"), sf_tiny)
+    assert streams.recognize_activity(spark, folders).count() == len(windows)
