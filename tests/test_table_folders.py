@@ -3,7 +3,8 @@ from __future__ import annotations
 
 import pytest
 
-from skylark.plans import maintenance, streams
+from skylark.operators import sensors
+from skylark.plans import activity, maintenance, streams
 from skylark.plans._sql import reference_sql
 from skylark.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_result
@@ -33,3 +34,9 @@ def test_streams_read_every_part_file(spark, sf_tiny, folders, job):
 def test_every_window_of_a_folder_is_recognized(spark, sf_tiny, folders):
     windows = duckdb_result(reference_sql("streaming_window_features"), sf_tiny)
     assert streams.recognize_activity(spark, folders).count() == len(windows)
+
+
+@pytest.mark.parametrize("job", [activity.arrival_window_activity], ids=lambda job: job.__name__)
+def test_every_good_message_of_a_folder_counts(spark, sf_tiny, folders, job):
+    good = sensors.parsed_messages(read_table(spark, sf_tiny, "sensor_feed")).where("reason IS NULL").count()
+    assert good and job(spark, folders).agg({"n": "sum"}).first()[0] == good
