@@ -36,7 +36,7 @@ def test_every_window_of_a_folder_is_recognized(spark, sf_tiny, folders):
     assert streams.recognize_activity(spark, folders).count() == len(windows)
 
 
-@pytest.mark.parametrize("job", [activity.arrival_window_activity], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [activity.arrival_window_activity, activity.live_model_comparison], ids=lambda job: job.__name__)
 def test_every_good_message_of_a_folder_counts(spark, sf_tiny, folders, job):
     good = sensors.parsed_messages(read_table(spark, sf_tiny, "sensor_feed")).where("reason IS NULL").count()
     assert good and job(spark, folders).agg({"n": "sum"}).first()[0] == good
