@@ -6,8 +6,9 @@ offsets, the token counts per document, and the documents it touched. A replayed
 batch rewrites the same partitions, and readers only use batches whose documents
 are written, which happens last.
 
-Documents are stored by key, not by number: the arrival second, or the
-micro-batch itself where one batch is one document. They are numbered in key
+Documents are stored by key, not by number: the arrival second, the
+micro-batch itself where one batch is one document, or a key that comes with
+each line as ``doc_key``. They are numbered in key
 order when the table is read, so a late document never shifts stored rows.
 """
 
@@ -29,6 +30,8 @@ SCHEMAS = {
     "documents": "doc_key bigint, n_lines bigint, batch_id bigint",
 }
 OFFSETS_PER_BUCKET = 1 << 20
+# What makes up a document: an arrival second, a micro-batch, or the lines with the same ``doc_key``.
+DOCUMENTS = ("second", "batch", "given")
 
 
 class PostingsStore:
@@ -74,10 +77,10 @@ class PostingsStore:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: PostingsStore, documents: str = "second") -> None:
     """Write the new lines of one micro-batch to ``store``."""
-    if documents not in ("second", "batch"):
+    if documents not in DOCUMENTS:
         raise ValueError(f"unknown document mode {documents!r}")
     number = F.lit(batch_id).cast("long")
-    key = F.unix_seconds(F.date_trunc("second", "arrival_ts")) if documents == "second" else number
+    key = {"second": F.unix_seconds(F.date_trunc("second", "arrival_ts")), "batch": number, "given": F.col("doc_key")}[documents]
     lines = batch.where(F.col("value").isNotNull()).select("offset", "value", key.alias("doc_key")).distinct() \
         .withColumn("offset_bucket", F.floor(F.col("offset") / OFFSETS_PER_BUCKET))
     # One value per million offsets of the batch; only those parts of the landed offsets are read.
@@ -93,7 +96,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: P
 def start(spark: SparkSession, lines: DataFrame, store: PostingsStore, checkpoint: str,
           documents: str = "second", every: str | None = None) -> StreamingQuery:
     """Run the store over a stream of ``offset, arrival_ts, value`` rows: over what is there now, or on and on ``every`` so often."""
-    writer = lines.select("offset", "arrival_ts", "value").writeStream \
+    writer = lines.select("offset", "arrival_ts", "value", *["doc_key"] if documents == "given" else []).writeStream \
         .foreachBatch(lambda df, number: process_batch(spark, df, number, store, documents)) \
         .option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

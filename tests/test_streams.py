@@ -309,3 +309,18 @@ def test_live_samples_go_on_after_a_restart(spark, sf_tiny, scratch_dir):
         counts.append(live_samples.current_samples(spark, scratch_dir).count())
     assert 0 < counts[0] < counts[1]
     assert_same_rows(live_samples.current_samples(spark, scratch_dir), duckdb_result(reference_sql("live_game_samples"), sf_tiny))
+
+
+def _numbered_lines(spark, scratch_dir, per_batch):
+    """Sixty lines as a stream, with the number of their chunk of ten."""
+    lines = spark.range(60).selectExpr("id AS offset", "timestamp_seconds(id) AS arrival_ts", "concat('line ', id) AS value")
+    message_log.append(spark, lines, scratch_dir + "/log")
+    return message_log.stream(spark, scratch_dir + "/log", per_batch).withColumn("chunk", F.floor(F.col("position") / 10))
+
+
+def test_one_micro_batch_brings_many_documents(spark, scratch_dir):
+    store = tfidf_stream.PostingsStore(scratch_dir + "/store")
+    lines = _numbered_lines(spark, scratch_dir, 30).withColumnRenamed("chunk", "doc_key")
+    message_log.run_to_end(tfidf_stream.start(spark, lines, store, scratch_dir + "/ck", documents="given", every=AT_ONCE))
+    written = sorted((r.batch_id, r.doc_key, r.n_lines) for r in store.read(spark, "documents").collect())
+    assert written == [(chunk // 3, chunk, 10) for chunk in range(6)]
