@@ -8,7 +8,7 @@ from skylark.plans import streams
 from skylark.plans._sql import reference_sql
 from skylark.sources import message_log, topics
 from skylark.sources.tables import GAME_EVENTS, SCHEMAS, read_table
-from skylark.streaming import live_samples
+from skylark.streaming import live_samples, preview
 from skylark.streaming import tfidf as tfidf_stream
 from skylark.streaming.replay import AT_ONCE
 from tests.compare import assert_same_rows, duckdb_result
@@ -324,3 +324,10 @@ def test_one_micro_batch_brings_many_documents(spark, scratch_dir):
     message_log.run_to_end(tfidf_stream.start(spark, lines, store, scratch_dir + "/ck", documents="given", every=AT_ONCE))
     written = sorted((r.batch_id, r.doc_key, r.n_lines) for r in store.read(spark, "documents").collect())
     assert written == [(chunk // 3, chunk, 10) for chunk in range(6)]
+
+
+def test_preview_of_many_chunks_at_once(spark, scratch_dir):
+    lines = _numbered_lines(spark, scratch_dir, 30).select("offset", "chunk")
+    message_log.run_to_end(preview.start_preview(lines, scratch_dir + "/preview", scratch_dir + "/ck", [F.col("offset")], 2, every=AT_ONCE, chunk="chunk"))
+    rows = sorted((r.batch_id, r.row, r.offset) for r in preview.read_preview(spark, scratch_dir + "/preview").collect())
+    assert rows == [(chunk, row, 10 * chunk + row - 1) for chunk in range(6) for row in (1, 2)]
