@@ -5,12 +5,14 @@ import os
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from skylark.functions.text import tokens
 from skylark.operators import heavy, history
 from skylark.operators import text as ops
+from skylark.operators import search as search_ops
 from skylark.operators.search import search
 from skylark.plans import text as plans
 from skylark.plans._sql import reference_sql
@@ -120,3 +122,12 @@ def test_heavy_tokens_stay_within_their_error_in_a_small_sketch(spark, monkeypat
     assert all(abs(n - df[t]) <= 0.25 * 0.1 * 2000 for t, n in found.items())
     with pytest.raises(ValueError):
         heavy.tracked_items(10_000_000, 0.01)
+
+
+def test_search_in_parts_keeps_the_best_of_each(monkeypatch):
+    monkeypatch.setattr(search_ops, "DOCUMENTS_AT_ONCE", 2)
+    monkeypatch.setattr(search_ops, "PASSAGES_AT_ONCE", 1)
+    asked = pd.DataFrame({"item_id": [1, 1, 2], "term": [5, 7, 9], "weight": [0.6, 0.8, 1.0]})
+    documents = pd.DataFrame({"doc_id": [4, 3, 2, 1], "terms": [[7], [5, 8], [7], [9]], "weights": [[1.0], [1.0, 0.0], [1.0], [0.5]]})
+    found = pd.concat(search_ops.score_against(asked, 1)(iter([documents])))
+    assert sorted(found.itertuples(index=False, name=None)) == [(1, 2, 0.8), (1, 4, 0.8), (2, 1, 0.5)]
