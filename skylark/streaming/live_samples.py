@@ -2,9 +2,10 @@
 
 Events are kept by the hour of their own time, and one row per player and hour tells how its games join on to
 the hours before. A game belongs to the hour in which it begins. New events, late ones too, lead to the games
-they can change: those that begin in their hour or the next one, and the one under way before. Only these are
-sampled again, and only samples that are new, changed or gone are written. Games are numbered on reading, so a
-late start does not rewrite every game after it.
+they change: those that begin in their hour, and those that gain or lose the first events of an hour. Only these
+are sampled again, and only samples that are new, changed or gone are written. Games are numbered on reading, so
+a late start does not rewrite every game after it. Samples are stored by the day in which their game begins, so
+that a micro-batch reads those of a few days, however many there are.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skylark.operators import telemetry
 from skylark.session import cut_lineage
-from skylark.sources.event_hours import HOUR, read_hours, store_events
+from skylark.sources.event_hours import DAY_HOURS, HOUR, read_hours, store_events
 from skylark.sources.state_log import StateLog
 
 MOST_LATE = "INTERVAL 3 HOURS"
 HOURS = "player string, hour bigint, first_kind string, last_kind string, inner_games bigint"
 SAMPLE = [*HOUR, "place", "tick"]
 VALUES = ["tick_ts", "x", "y", "shots"]
-SAMPLES = "player string, hour bigint, place bigint, tick bigint, tick_ts timestamp, x double, y double, shots bigint"
+SAMPLES = "player string, hour bigint, place bigint, tick bigint, tick_ts timestamp, x double, y double, shots bigint, day bigint"
 # A game's key while it is sampled: its hour times this, plus its place among the games of the hour.
 PLACES = 1 << 32
 
@@ -32,7 +33,7 @@ def _hours(path: str) -> StateLog:
 
 
 def _samples(path: str) -> StateLog:
-    return StateLog(f"{path}/samples", SAMPLE, SAMPLES)
+    return StateLog(f"{path}/samples", [*SAMPLE, "day"], SAMPLES, "day")
 
 
 def number_in_hour(events: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def join_hours(hours: DataFrame) -> DataFrame:
     """How each player's hours join on.
 
     Adds ``opens`` (1 if the hour's first event begins a game), ``games`` begun in the hour, ``earlier`` games
-    before it, and ``under_way``: hour and place of the last game begun before it.
+    before it, and ``goes_on``: hour and place of the earlier game that its first event belongs to, if it begins none.
     """
     in_turn = Window.partitionBy("player").orderBy("hour")
     before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +58,19 @@ def join_hours(hours: DataFrame) -> DataFrame:
     return hours.withColumn("opens", ((F.col("first_kind") == "start") | ended).cast("bigint")) \
         .withColumn("games", F.col("inner_games") + F.col("opens")) \
         .withColumn("earlier", F.coalesce(F.sum("games").over(before), F.lit(0))) \
-        .withColumn("under_way", F.last(F.when(F.col("games") > 0, F.struct("hour", F.col("games").alias("place"))), ignorenulls=True).over(before))
+        .withColumn("goes_on", F.last(F.when(F.col("games") > 0, F.struct("hour", F.col("games").alias("place"))), ignorenulls=True).over(before)) \
+        .withColumn("goes_on", F.when(F.col("opens") == 0, F.col("goes_on")))
+
+
+def changed_games(now: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Player and hour of the beginning of all games that new events change.
+
+    Both tables come from :func:`join_hours`; ``_new`` marks the hours with new events in ``now``.
+    """
+    old = earlier.select(*HOUR, F.col("opens").alias("_opened"), F.col("goes_on").alias("_went_on"))
+    changed = F.col("_new") | (F.col("opens") != F.col("_opened")) | ~F.col("goes_on").eqNullSafe(F.col("_went_on"))
+    begins = F.explode(F.array("hour", "goes_on.hour", "_went_on.hour")).alias("hour")
+    return now.join(old, HOUR, "left").where(changed).select("player", begins).where("hour IS NOT NULL").distinct()
 
 
 def spans(game_events: DataFrame) -> DataFrame:
@@ -71,14 +84,14 @@ def _games_of(spark: SparkSession, path: str, hours: DataFrame, begun: DataFrame
     """All events of the games that begin in the hours ``begun``, with their key as ``game_no``."""
     since = begun.withColumnRenamed("hour", "_since")
     needed = hours.join(begun, HOUR, "left_semi").union(
-        hours.join(since, (hours["player"] == since["player"]) & (F.col("under_way.hour") == F.col("_since")), "left_semi")).distinct()
-    needed = cut_lineage(needed.select(*HOUR, "opens", "under_way"))
+        hours.join(since, (hours["player"] == since["player"]) & (F.col("goes_on.hour") == F.col("_since")), "left_semi")).distinct()
+    needed = cut_lineage(needed.select(*HOUR, "opens", "goes_on"))
     events = number_in_hour(read_hours(spark, path, needed, batch_id)).join(needed, HOUR).withColumn("_place", F.col("inner") + F.col("opens"))
     own = F.col("_place") > 0
-    placed = events.withColumn("hour", F.when(own, F.col("hour")).otherwise(F.col("under_way.hour"))) \
-        .withColumn("_place", F.when(own, F.col("_place")).otherwise(F.col("under_way.place")))
+    placed = events.withColumn("hour", F.when(own, F.col("hour")).otherwise(F.col("goes_on.hour"))) \
+        .withColumn("_place", F.when(own, F.col("_place")).otherwise(F.col("goes_on.place")))
     return placed.join(begun, HOUR, "left_semi").withColumn("game_no", F.col("hour") * PLACES + F.col("_place")) \
-        .drop("hour", "inner", "opens", "under_way", "_place")
+        .drop("hour", "inner", "opens", "goes_on", "_place")
 
 
 def sample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
@@ -90,27 +103,27 @@ def sample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str
     order = F.struct(*telemetry.ORDER)
     fresh = cut_lineage(number_in_hour(read_hours(spark, path, touched, batch_id)).groupBy(*HOUR).agg(
         F.min_by("kind", order).alias("first_kind"), F.max_by("kind", order).alias("last_kind"), F.max("inner").alias("inner_games")))
-    others = _hours(path).before(spark, batch_id).join(touched.select("player").distinct(), "player", "left_semi").join(touched, HOUR, "left_anti")
-    hours = join_hours(fresh.withColumn("_new", F.lit(True)).unionByName(others.withColumn("_new", F.lit(False))))
-    follows = F.coalesce(F.lag("_new").over(Window.partitionBy("player").orderBy("hour")), F.lit(False))
-    hours = cut_lineage(hours.withColumn("_stale", F.col("_new") | follows))
-    stale = hours.where("_stale")
-    begun = cut_lineage(stale.select(*HOUR).union(stale.where("under_way IS NOT NULL").select("player", "under_way.hour")).distinct())
+    known = cut_lineage(_hours(path).before(spark, batch_id).join(touched.select("player").distinct(), "player", "left_semi"))
+    others = known.join(touched, HOUR, "left_anti")
+    hours = cut_lineage(join_hours(fresh.withColumn("_new", F.lit(True)).unionByName(others.withColumn("_new", F.lit(False)))))
+    begun = cut_lineage(changed_games(hours, join_hours(known)))
 
     games = cut_lineage(_games_of(spark, path, hours, begun, batch_id))
     now = telemetry.ticks(games, spans(games)).withColumn("hour", F.floor(F.col("game_no") / PLACES)) \
         .withColumn("place", F.pmod("game_no", F.lit(PLACES))).select(*SAMPLE, F.struct(*VALUES).alias("_now"))
     wanted = [r[0] for r in begun.select("hour").distinct().collect()]
-    given = _samples(path).before(spark, batch_id).where(F.col("hour").isin(wanted)).join(begun, HOUR, "left_semi") \
+    in_days = F.col("day").isin(sorted({h // DAY_HOURS for h in wanted}))
+    given = _samples(path).before(spark, batch_id).where(in_days & F.col("hour").isin(wanted)).join(begun, HOUR, "left_semi") \
         .where("tick_ts IS NOT NULL").select(*SAMPLE, F.struct(*VALUES).alias("_given"))
-    changed = now.join(given, SAMPLE, "full").where(~F.col("_now").eqNullSafe(F.col("_given"))).select(*SAMPLE, "_now.*")
+    changed = now.join(given, SAMPLE, "full").where(~F.col("_now").eqNullSafe(F.col("_given"))) \
+        .select(*SAMPLE, "_now.*", F.floor(F.col("hour") / DAY_HOURS).alias("day"))
     _samples(path).write(cut_lineage(changed), batch_id)
     _hours(path).write(fresh, batch_id)
 
 
 def changes(spark: SparkSession, path: str) -> DataFrame:
     """Every sample as it was given out, with its ``batch_id``; one without ``tick_ts`` takes an earlier one back."""
-    return spark.read.schema(SAMPLES + ", batch_id bigint").parquet(f"{path}/samples/log")
+    return spark.read.schema(SAMPLES + ", batch_id bigint").parquet(f"{path}/samples/log").drop("day")
 
 
 def current_samples(spark: SparkSession, path: str) -> DataFrame:

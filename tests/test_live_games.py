@@ -154,3 +154,15 @@ def test_an_unfinished_game_is_sampled_up_to_its_last_event(spark, scratch_dir):
             (3, "a", 3, at(2.2), "move", 5.0, 6.0, None, 1, at(3))]
     live_samples.sample_batch(spark, spark.createDataFrame(rows, GAME_EVENTS), 0, scratch_dir)
     assert sorted((r.tick, r.x, r.shots) for r in live_samples.current_samples(spark, scratch_dir).collect()) == [(1, 0.0, 0), (2, 3.0, 1)]
+
+
+def test_a_new_game_leaves_the_one_before_it_alone(spark, scratch_dir, monkeypatch):
+    """A game that ran for hours is not sampled again when its player starts another one."""
+    sampled, spans = [], live_samples.spans
+    monkeypatch.setattr(live_samples, "spans", lambda games: (sampled.append(games.select("player", "game_no").distinct().count()), spans(games))[1])
+    row = lambda i, hours, kind: (i, "a", i, NOON + dt.timedelta(hours=hours), kind, 1.0, 2.0, None, 1, NOON + dt.timedelta(hours=hours))
+    for number, rows in enumerate([[row(1, 0, "start"), row(2, 5, "move")], [row(3, 30, "start"), row(4, 30.01, "shot")]]):
+        live_samples.sample_batch(spark, spark.createDataFrame(rows, GAME_EVENTS), number, scratch_dir)
+    assert sampled == [1, 1]
+    counts = live_samples.current_samples(spark, scratch_dir).groupBy("game_no").count().collect()
+    assert sorted(map(tuple, counts)) == [(1, 5 * 3600), (2, 36)]
