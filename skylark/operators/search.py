search_documents: count tokens within each document's row

Symptom: search_documents spilled to disk while it counted tokens, and shuffled every token of every document four times.
Evidence: over 51,282 documents (0.10 GB) with 1.5 GB of heap, the hash table of (document, token) spilled 169 MB; in all 942 MB were shuffled, in 295 CPU seconds, and a task held up to 205 MB.
Fix: sort and count the tokens of a text within its row; look up IDF with a hash join instead of sorting all tokens, shuffle one sum per document for its length, and gather only tokens that occur in passages. Rows are added up by document only if an id repeats.
Effect: at 1 GB of input CPU 2216 -> 1475 s, shuffle 9.11 -> 4.03 GB, spill 2.29 -> 0.00 GB, read 2.90 -> 4.84 GB, longest task 65 -> 37 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 11258 -> 7814 s, shuffle 51.43 -> 27.24 GB, spill 13.92 -> 0.00 GB, read 17.62 -> 29.40 GB, longest task 88 -> 53 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 556 -> 540 s, shuffle 1.94 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 72 MB.

@@ -1,9 +1,11 @@
 """Full-text search: the stored documents most similar to each passage by TF-IDF cosine.
 
-The passages are the small side and go to every task. Documents are tokenised once and
-weighed as one row each; a task multiplies many of them with the passages at a time and
-passes on only the best, so no row is made per match. Dividing by text length cancels
-out in a cosine, so a token weighs its occurrences times its IDF.
+The passages are the small side and go to every task. All tokens of a document count for
+its length, but only those that passages share are gathered in its row; a task multiplies
+many rows with the passages at a time and passes on only the best, so no row is made per
+match. Documents are tokenised again for each step, which costs less than storing their
+tokens. Dividing by text length cancels out in a cosine, so a token weighs its occurrences
+times its IDF.
 """
 
 from __future__ import annotations
@@ -25,13 +27,25 @@ PASSAGES_AT_ONCE = 256
 
 
 def token_occurrences(texts: DataFrame, key: str) -> DataFrame:
-    """``key, token, n`` for every token of every text."""
-    return texts.select(key, F.explode(tokens("text")).alias("token")).groupBy(key, "token").agg(F.count(F.lit(1)).alias("n"))
+    """``key, token, n`` for every token of every text.
+
+    Equal tokens stand together once a text is sorted, so each row is counted by itself and nothing is held for
+    a whole partition. Only where a key comes again are the counts of its rows added up.
+    """
+    words, ends = F.col("_words"), F.col("_ends")
+    with_ends = texts.select(key, F.sort_array(tokens("text")).alias("_words")).withColumn("_ends", F.filter(
+        F.transform(words, lambda _, i: i + 1), lambda end: ~F.get(words, end).eqNullSafe(F.get(words, end - 1))))
+    counts = F.transform(ends, lambda end, i: F.struct(
+        F.get(words, end - 1).alias("token"), (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint").alias("n")))
+    counted = with_ends.select(key, F.inline(counts))
+    if texts.groupBy(key).count().where("count > 1").isEmpty():
+        return counted
+    return counted.groupBy(key, "token").agg(F.sum("n").alias("n"))
 
 
-def weighted(occurrences: DataFrame, idf: DataFrame, key: str) -> DataFrame:
-    """``key, token, weight`` without the tokens that weigh nothing."""
-    return occurrences.join(idf, "token").select(key, "token", (F.col("n") * F.col("idf")).alias("weight"))
+def weighted(occurrences: DataFrame, idf: DataFrame, key: str, name: str = "token") -> DataFrame:
+    """``key, token, weight`` without the tokens that weigh nothing; ``name`` is the column of ``idf`` that names a token."""
+    return occurrences.join(idf, "token").select(key, name, (F.col("n") * F.col("idf")).alias("weight"))
 
 
 def unit_length(weights: DataFrame, key: str) -> DataFrame:
@@ -80,15 +94,18 @@ def search(documents: DataFrame, passages: DataFrame, k: int = 10) -> DataFrame:
     ``doc_id``. Texts without a word of any weight, NULL ones included, find nothing and are not found.
     """
     stored = documents.where(F.col("text").isNotNull())
-    postings = cut_lineage(token_occurrences(stored, "doc_id"))
-    idf = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")) \
-        .select("token", F.log10(stored.agg(F.count(F.lit(1))).scalar() / F.col("df")).alias("idf")).where("idf > 0")
+    postings = token_occurrences(stored, "doc_id")
+    idf = cut_lineage(postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+                      .select("token", F.log10(stored.agg(F.count(F.lit(1))).scalar() / F.col("df")).alias("idf")).where("idf > 0"))
     in_passages = cut_lineage(unit_length(weighted(token_occurrences(passages.where("item_id IS NOT NULL"), "item_id"), idf, "item_id"), "item_id"))
-    terms = cut_lineage(in_passages.select("token").distinct().withColumn("term", F.monotonically_increasing_id()))
+    terms = cut_lineage(in_passages.select("token").distinct().join(idf, "token").withColumn("term", F.monotonically_increasing_id()))
     asked = in_passages.join(terms, "token").select("item_id", "term", "weight").toPandas()
-    in_documents = unit_length(weighted(postings.where("doc_id IS NOT NULL"), idf, "doc_id"), "doc_id").join(F.broadcast(terms), "token") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("term", "weight")).alias("_words")) \
-        .select("doc_id", F.col("_words.term").alias("terms"), F.col("_words.weight").alias("weights"))
+    found = postings.where("doc_id IS NOT NULL")
+    # The tokens of a partition fit in memory as each comes once, so the many postings need no sort.
+    lengths = weighted(found, idf.hint("shuffle_hash"), "doc_id").groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
+    in_documents = weighted(found, F.broadcast(terms), "doc_id", "term").repartition("doc_id") \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("term", "weight")).alias("_words")).join(lengths.hint("shuffle_hash"), "doc_id") \
+        .select("doc_id", F.col("_words.term").alias("terms"), F.transform("_words.weight", lambda w: w / F.col("_length")).alias("weights"))
     types = {**dict(passages.dtypes), **dict(documents.dtypes)}
     scored = in_documents.mapInPandas(score_against(asked, k), f"item_id {types['item_id']}, doc_id {types['doc_id']}, score double")
     return top_k(scored, ["item_id"], [F.desc(F.round("score", 9)), F.asc("doc_id")], k, salt=F.pmod(F.xxhash64("doc_id"), F.lit(32))) \

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 from collections import Counter
@@ -92,6 +93,25 @@ def test_search_of_odd_texts(spark):
     assert rows == [(1, 1, 1), (1, 2, 2), (5, 1, 3)]
 
 
+def test_tokens_are_counted_within_their_row(spark):
+    texts = spark.createDataFrame([(1, "b a b"), (2, " "), (3, None), (4, "a"), (None, "a c")], "doc_id long, text string")
+    counted = search_ops.token_occurrences(texts, "doc_id")
+    assert {tuple(r) for r in counted.collect()} == {(1, "a", 1), (1, "b", 2), (4, "a", 1), (None, "a", 1), (None, "c", 1)}
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_with_the_same_id_are_one_document(spark):
+    docs = [(1, "red fox"), (1, "red hen"), (2, "red fox"), (3, "cow"), (None, "red ant"), (None, "fox ant")]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    counts = Counter((doc, token) for doc, text in docs for token in text.split())
+    assert sorted(map(str, search_ops.token_occurrences(documents, "doc_id").collect())) == sorted(
+        f"Row(doc_id={doc}, token={token!r}, n={n})" for (doc, token), n in counts.items())
+    idf = {t: math.log10(6 / sum(token == t for _, token in counts)) for _, t in counts}
+    length = lambda doc: math.sqrt(sum((n * idf[t]) ** 2 for (d, t), n in counts.items() if d == doc))
+    found = search(documents, spark.createDataFrame([(7, "hen")], "item_id long, text string")).collect()
+    assert [(r.item_id, r["rank"], r.doc_id) for r in found] == [(7, 1, 1)] and found[0].score == pytest.approx(idf["hen"] / length(1))
+
+
 def _written(spark, texts):
     """One document per text, a minute apart."""
     return spark.createDataFrame([(n, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=n), t) for n, t in enumerate(texts)],
