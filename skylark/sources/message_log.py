@@ -64,7 +64,9 @@ def append(spark: SparkSession, messages: DataFrame, path: str, keep_null: bool
         fresh = fresh.where(F.col("offset") > last)
     if not keep_null:
         fresh = fresh.where(F.col("value").isNotNull())
-    numbers = cut_lineage(dense_numbering(fresh, "offset", F.floor(F.col("offset") / OFFSETS_PER_BUCKET), "position", start=first))
+    bucket = F.floor(F.col("offset") / OFFSETS_PER_BUCKET)
+    # The numbering reads the offsets twice. Filtered alike, both reads share one pass over the messages.
+    numbers = cut_lineage(dense_numbering(fresh.where(bucket.isNotNull()), "offset", bucket, "position", start=first))
     end = first + numbers.count()
     if end > first:
         numbered = fresh.dropDuplicates(["offset"]).join(numbers, "offset").withColumn("segment", F.floor(F.col("position") / SEGMENT))

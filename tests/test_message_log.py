@@ -86,3 +86,13 @@ def test_empty_log(spark, scratch_dir):
     assert message_log.append(spark, messages(spark, [1]).limit(0), scratch_dir + "/log") == 0
     assert message_log.read(spark, scratch_dir + "/log").count() == 0
     assert [row for _, rows in deliver(spark, scratch_dir, 10) for row in rows] == []
+
+
+def test_an_append_reads_its_messages_twice(spark, scratch_dir):
+    """Once to number them and once to write them, however they are put together."""
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(n * 3, None, f"text {n}") for n in range(40)] + [(6, None, "text 2"), (None, None, "no offset"), (7, None, None)], 2)
+    messages = spark.createDataFrame(rows.map(lambda r: (read.add(1), r)[1]), "offset long, arrival_ts timestamp, value string")
+    assert message_log.append(spark, messages.groupBy("offset").agg(F.first("arrival_ts").alias("arrival_ts"), F.first("value").alias("value")), scratch_dir) == 40
+    assert read.value == 2 * 43
+    assert [(r.position, r.value) for r in message_log.read(spark, scratch_dir).orderBy("position").collect()] == [(n, f"text {n}") for n in range(40)]
