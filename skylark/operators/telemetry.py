@@ -11,6 +11,8 @@ events is still processed by many tasks. Everything after that is keyed by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,13 @@ SEQ_BUCKET = 1 << 32
 MICROS = 1_000_000
 
 
-def counted_events(events: DataFrame) -> DataFrame:
-    """Events once per ``event_id``, known kinds only."""
-    return events.dropDuplicates(["event_id"]).where(F.col("kind").isin(KNOWN_KINDS))
+def counted_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Events once per ``event_id``, known kinds only.
+
+    Copies of an event are equal in every column. ``within`` names columns by which the events are grouped and
+    sorted anyway, so that copies are found there and no event has to be moved for it.
+    """
+    return events.dropDuplicates([*within, "event_id"]).where(F.col("kind").isin(KNOWN_KINDS))
 
 
 def assign_games(events: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:

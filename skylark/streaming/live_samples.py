@@ -38,7 +38,7 @@ def _samples(path: str) -> StateLog:
 
 def number_in_hour(events: DataFrame) -> DataFrame:
     """Add ``inner``: how many games have begun in the hour so far, its first event aside."""
-    events = telemetry.counted_events(events)
+    events = telemetry.counted_events(events, within=[*HOUR, "client_seq"])
     in_hour = Window.partitionBy(*HOUR).orderBy(*telemetry.ORDER)
     before = F.lag("kind").over(in_hour)
     begins = before.isNotNull() & ((F.col("kind") == "start") | (before == "death"))

@@ -7,8 +7,10 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from skylark.operators import telemetry
+from skylark.sources.event_hours import HOUR
 from skylark.sources.state_log import StateLog
 from skylark.sources.tables import GAME_EVENTS
 from skylark.streaming import live_samples, score_messages, sessions, settled
@@ -131,6 +133,20 @@ def test_scores_equal_the_batch_with_late_events_and_games_over_hours(spark, scr
     assert sent.count() == sent.dropDuplicates(["player", "client_seq", "value", "batch_id"]).count()
 
 
+def test_hours_are_numbered_where_their_events_lie(spark):
+    """Copies of an event count once and are found without moving the events of an hour again."""
+    rows = [r for r in random_events(60, 4) if r[1] == "a"]
+    events = spark.createDataFrame(rows + rows[::3] + rows[:2], GAME_EVENTS).withColumn("hour", F.floor(F.unix_seconds("ts") / 3600))
+    numbered = live_samples.number_in_hour(events.repartition(*HOUR))
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    inner, before, expected = 0, None, {}
+    for event_id, _, _, _, kind, *_ in rows:
+        inner += before is not None and (kind == "start" or before == "death")
+        before, expected[event_id] = kind, inner
+    got = numbered.collect()
+    assert len(got) == len(rows) and {r.event_id: r.inner for r in got} == expected
+
+
 def test_samples_of_running_games_follow_late_events(spark, scratch_dir, monkeypatch):
     """Games over several hours whose events come in any order: after each part the samples are those of what has come so far."""
     monkeypatch.setattr(live_samples, "StateLog", lambda *args: StateLog(*args, snapshot_every=3))
