hits_between_frames: work out ways once and list their cells within each row

Symptom: hits_between_frames wrote far more to shuffles than it read.
Evidence: over 0.7 million positions it wrote 420 MB and read 526 MB, in 60 exchanges. The ways between frames were joined anew for each of their uses, and the cells of each bullet were shuffled once to drop repeats and once more to meet the objects.
Fix: keep the ways in a checkpoint, drop repeated cells within the row of their way, and leave out an object's own grid if nothing smaller is there to meet it.
Effect: at 1 GB of input CPU 947 -> 515 s, shuffle 4.92 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 453 -> 226 MB; at 6 GB of input CPU 3712 -> 1647 s, shuffle 28.37 -> 12.20 GB, spill 2.73 -> 0.00 GB, read 2.11 -> 0.42 GB, longest task 65 -> 12 s, peak JVM execution memory of a task 1220 -> 369 MB; with hot keys, at 1 GB of input CPU 770 -> 536 s, shuffle 4.92 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 453 -> 226 MB.

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylark.session import cut_lineage
+
 SMALLEST_SIZE = 1e-9
 
 
@@ -93,25 +95,31 @@ def hits_between_frames(positions: DataFrame, divisor: float = 5.0, bullet_kind:
     """
     way = moves(positions)
     length = F.sqrt(F.col("vx") ** 2 + F.col("vy") ** 2)
-    way = way.withColumn("_length", length) \
-        .withColumn("level", F.floor(F.log2(F.greatest("size", F.col("_length") * divisor / MOST_STEPS, F.lit(SMALLEST_SIZE)))) + 1)
+    way = cut_lineage(way.withColumn("_length", length)
+                      .withColumn("level", F.floor(F.log2(F.greatest("size", F.col("_length") * divisor / MOST_STEPS, F.lit(SMALLEST_SIZE)))) + 1))
     bullets, others = way.where(F.col("kind") == bullet_kind), way.where(F.col("kind") != bullet_kind)
 
+    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    with_neighbours = lambda cells: F.flatten(F.transform(cells, lambda c: F.transform(
+        near, lambda by: F.struct((c.gx + by.dx).alias("gx"), (c.gy + by.dy).alias("gy")))))
+
     def steps(side: DataFrame, opposite: DataFrame, by_bullet: bool) -> DataFrame:
-        """The cells of a side's ways: on its own grid, and on those of larger objects opposite."""
+        """The cells of a side's ways, each once per way: on the grids of larger objects opposite, and on its own grid if any there are smaller.
+
+        Bullets also get the neighbouring cells.
+        """
         larger = (lambda g: g > F.col("level")) if by_bullet else (lambda g: g >= F.col("level"))
-        own = F.array(F.struct(F.lit(by_bullet).alias("by_bullet"), F.col("level").alias("grid")))
+        own = F.filter(F.array(F.struct(F.lit(by_bullet).alias("by_bullet"), F.col("level").alias("grid"))), lambda _: F.exists("_levels", lambda g: ~larger(g)))
         above = F.transform(F.filter("_levels", larger), lambda g: F.struct(F.lit(not by_bullet).alias("by_bullet"), g.alias("grid")))
         cell = F.pow(F.lit(2.0), F.col("grid") + 2) / divisor
         n = F.ceil(2 * F.col("_length") / cell)
-        at = lambda c: F.floor((F.col(f"a{c}") + F.col(f"v{c}") * F.col("_step") / F.greatest("_n", F.lit(1))) / cell).alias(f"g{c}")
+        at = lambda c, step: F.floor((F.col(f"a{c}") + F.col(f"v{c}") * step / F.greatest("_n", F.lit(1))) / cell).alias(f"g{c}")
+        cells = F.array_distinct(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_n")), lambda step: F.struct(at("x", step), at("y", step))))
         return side.withColumn("_levels", _levels(opposite)).select("session_id", "frame", "object_id", "ax", "ay", "vx", "vy", "_length", F.inline(F.concat(own, above))) \
-            .withColumn("_n", n).withColumn("_step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n")))) \
-            .select("session_id", "frame", "object_id", "by_bullet", "grid", at("x"), at("y")).distinct()
+            .withColumn("_n", n) \
+            .select("session_id", "frame", "object_id", "by_bullet", "grid", F.inline(F.array_distinct(with_neighbours(cells)) if by_bullet else cells))
 
-    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    shot = steps(bullets, others, True).select("session_id", "frame", F.col("object_id").alias("bullet_id"), "by_bullet", "grid", "gx", "gy", F.inline(near)) \
-        .withColumns({"gx": F.col("gx") + F.col("dx"), "gy": F.col("gy") + F.col("dy")}).drop("dx", "dy").distinct()
+    shot = steps(bullets, others, True).withColumnRenamed("object_id", "bullet_id")
     pairs = shot.join(steps(others, bullets, False), ["session_id", "frame", "by_bullet", "grid", "gx", "gy"]) \
         .select("session_id", "frame", "bullet_id", "object_id").distinct()
     keys = ["session_id", "frame"]

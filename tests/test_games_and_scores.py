@@ -179,6 +179,21 @@ def test_a_fast_bullet_hits_what_it_jumps_over(spark):
     assert proximity.proximity_hits(positions).count() == 0
 
 
+def test_ways_are_found_once_and_skip_incomplete_rows(spark):
+    """Rows without a key or a position, and copies, change nothing; ways and cells are not shuffled again for each use."""
+    rows = [(1, 1, 1, "enemy", 0.0, 0.0, 64.0, 64.0), (1, 1, 2, "bullet", 32.0, 132.0, 32.0, 32.0),
+            (1, 5, 1, "enemy", 0.0, 0.0, 64.0, 64.0), (1, 5, 2, "bullet", 32.0, -68.0, 32.0, 32.0)]
+    odd = [(1, f, *row) for f in (1, 5) for row in [(None, "bullet", 0.0, 0.0, 32.0, 32.0), (3, "bullet", None, 0.0, 32.0, 32.0),
+                                                    (4, None, 0.0, 0.0, 32.0, 32.0), (5, "enemy", 0.0, 0.0, None, 32.0)]]
+    odd += [(None, 1, 1, "enemy", 0.0, 0.0, 64.0, 64.0), (1, None, 2, "bullet", 0.0, 0.0, 32.0, 32.0)]
+    found = proximity.hits_between_frames(spark.createDataFrame(rows + odd + rows, POSITIONS))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 5, 2, 1, "enemy", 0.0, False)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") <= 3 and "Window" not in plan
+    nothing = proximity.hits_between_frames(spark.createDataFrame(rows[:2], POSITIONS))
+    assert nothing.count() == 0
+
+
 def test_path_hits_equal_brute_force(spark):
     """Objects of very different sizes and speeds; some change kind or size, some are missing in a frame."""
     draw = random.Random(9)
