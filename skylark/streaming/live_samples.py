@@ -21,7 +21,7 @@ from skylark.sources.state_log import StateLog
 
 MOST_LATE = "INTERVAL 3 HOURS"
 HOURS = "player string, hour bigint, first_kind string, last_kind string, inner_games bigint"
-SAMPLE = [*HOUR, "place", "tick"]
+SAMPLE = [*HOUR, "place", "tick", "day"]
 VALUES = ["tick_ts", "x", "y", "shots"]
 SAMPLES = "player string, hour bigint, place bigint, tick bigint, tick_ts timestamp, x double, y double, shots bigint, day bigint"
 # A game's key while it is sampled: its hour times this, plus its place among the games of the hour.
@@ -33,7 +33,7 @@ def _hours(path: str) -> StateLog:
 
 
 def _samples(path: str) -> StateLog:
-    return StateLog(f"{path}/samples", [*SAMPLE, "day"], SAMPLES, "day")
+    return StateLog(f"{path}/samples", SAMPLE, SAMPLES, "day")
 
 
 def number_in_hour(events: DataFrame) -> DataFrame:
@@ -110,13 +110,14 @@ def sample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str
 
     games = cut_lineage(_games_of(spark, path, hours, begun, batch_id))
     now = telemetry.ticks(games, spans(games)).withColumn("hour", F.floor(F.col("game_no") / PLACES)) \
-        .withColumn("place", F.pmod("game_no", F.lit(PLACES))).select(*SAMPLE, F.struct(*VALUES).alias("_now"))
+        .withColumn("place", F.pmod("game_no", F.lit(PLACES))).withColumn("day", F.floor(F.col("hour") / DAY_HOURS)) \
+        .select(*SAMPLE, F.struct(*VALUES).alias("_now"))
     wanted = [r[0] for r in begun.select("hour").distinct().collect()]
     in_days = F.col("day").isin(sorted({h // DAY_HOURS for h in wanted}))
     given = _samples(path).before(spark, batch_id).where(in_days & F.col("hour").isin(wanted)).join(begun, HOUR, "left_semi") \
         .where("tick_ts IS NOT NULL").select(*SAMPLE, F.struct(*VALUES).alias("_given"))
-    changed = now.join(given, SAMPLE, "full").where(~F.col("_now").eqNullSafe(F.col("_given"))) \
-        .select(*SAMPLE, "_now.*", F.floor(F.col("hour") / DAY_HOURS).alias("day"))
+    # Earlier samples are grouped by the same columns, so they are not shuffled again for the comparison.
+    changed = now.join(given, SAMPLE, "full").where(~F.col("_now").eqNullSafe(F.col("_given"))).select(*SAMPLE, "_now.*")
     _samples(path).write(cut_lineage(changed), batch_id)
     _hours(path).write(fresh, batch_id)
 
